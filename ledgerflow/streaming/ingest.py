@@ -12,9 +12,11 @@
 
 * ``start_daily_volume_stream``: per business day, the lines that arrived
   within a lateness bound.  The bound is applied row by row from the delivery's
-  arrival time, so the result does not depend on how files are batched; a
-  watermark on the business day (the bound plus one day) lets the state of
-  closed days be dropped.
+  arrival time, so the result does not depend on how files are batched or on
+  dates far from the rest.  No watermark is needed to bound the state: it holds
+  one row per calendar day.  A watermark on the line dates would be unsafe,
+  because a single future-dated line would advance it past days that can
+  still receive lines in time.
 """
 
 from __future__ import annotations
@@ -125,13 +127,8 @@ def daily_volume_updates(
         F.col("arrived_at"),
     ).where(F.col(DATE).isNotNull())
     deadline = F.to_timestamp(F.date_add(F.col(DATE), lateness_days + 1))
-    in_time = typed.where(F.col("arrived_at") < deadline).withColumn("day_start", F.to_timestamp(F.col(DATE)))
-    return (
-        in_time.withWatermark("day_start", f"{lateness_days + 1} days")
-        .groupBy("day_start")
-        .agg(F.count(F.lit(1)).alias("n_transfers"), F.sum(AMOUNT).alias(TOTAL))
-        .select(F.to_date("day_start").alias(DATE), "n_transfers", TOTAL)
-    )
+    in_time = typed.where(F.col("arrived_at") < deadline)
+    return in_time.groupBy(DATE).agg(F.count(F.lit(1)).alias("n_transfers"), F.sum(AMOUNT).alias(TOTAL))
 
 
 def start_daily_volume_stream(
@@ -150,6 +147,8 @@ def start_daily_volume_stream(
     Each file is matched to its manifest row by name (a stream-static join) to
     learn when it arrived.  Every micro-batch appends the days it changed,
     tagged with the batch id; ``read_daily_volume`` keeps each day's newest row.
+    A day can no longer change once files arriving after its deadline (its date
+    plus ``lateness_days + 1`` days) have been processed.
     """
     rows = read_ledger_csv_stream(spark, landing, max_files_per_trigger).withColumn(
         "file_name", F.col("_metadata.file_name")
