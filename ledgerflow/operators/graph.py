@@ -8,8 +8,10 @@ not its diameter.  Hub vertices (a counterparty shared by most users) are a
 hot key in the joins; the per-vertex minimum is a partial aggregate, and the
 join back is split by adaptive skew handling.
 
-Each round's edges are checkpointed to the session's checkpoint folder, which
-cuts the lineage and makes a lost executor cost one round, not the whole job.
+Each round's edges are written as a table in the session's checkpoint folder
+and read back, which cuts the lineage and makes a lost executor cost one
+round, not the whole job.  The previous round's table is dropped once the
+next one is written.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.schemas import COUNTERPARTY, USER
-from ledgerflow.session import checkpoint_root
+from ledgerflow.session import materialize, remove_own_folder, scratch_path
 
 SRC = "src"
 DST = "dst"
@@ -58,21 +60,33 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every edge points at a root: no edge target has an edge of its own, one target per source."""
-    targets = edges.select(F.col(DST).alias(SRC)).distinct()
-    chained = targets.join(edges.select(SRC), SRC, "left_semi").limit(1).count()
-    if chained:
-        return False
-    forked = edges.groupBy(SRC).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).limit(1).count()
-    return forked == 0
+    """True when every edge points at a root: no target has an edge of its own, one target per source.
+
+    One aggregate over both ends of every edge answers both questions.
+    """
+    ends = edges.select(F.col(SRC).alias("v"), F.lit(1).alias("out"), F.lit(0).alias("inn")).union(
+        edges.select(F.col(DST).alias("v"), F.lit(0).alias("out"), F.lit(1).alias("inn"))
+    )
+    degrees = ends.groupBy("v").agg(F.sum("out").alias("out"), F.max("inn").alias("inn"))
+    broken = degrees.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("inn") > 0)))
+    return broken.limit(1).count() == 0
 
 
 def component_roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(vertex, smallest id of its component) for every vertex that has an edge and is not a root."""
-    checkpoint_root(edges.sparkSession)
-    current = edges.checkpoint()
-    for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+    """(vertex, smallest id of its component) for every vertex that has an edge and is not a root.
+
+    Each round is written to the checkpoint folder and read back, so the
+    lineage never spans more than one round.
+    """
+    spark = edges.sparkSession
+    folder = scratch_path(spark, "components")
+    current, previous = edges, None
+    for round_no in range(max_rounds):
+        path = f"{folder}/round-{round_no:03d}"
+        current = materialize(_small_star(_large_star(current)), path)
+        if previous:
+            remove_own_folder(spark, previous)
+        previous = path
         if _is_star_forest(current):
             return current
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
