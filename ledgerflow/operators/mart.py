@@ -2,10 +2,11 @@
 
 Plan shape at scale.  ``pair_totals`` is a two-phase hash aggregate: every task
 first folds its rows per (user, counterparty), so a hot user or a hot pair
-shrinks to one row per task before the shuffle.  The ranking shuffles by user;
-for a top-k the optimizer inserts a partial ``WindowGroupLimit`` before that
-exchange, so a user with millions of counterparties still sends at most k rows
-per task.  Joins back onto per-user aggregates are equi-joins that adaptive
+shrinks to one row per task before the shuffle.  A top-k shuffles by user,
+and the optimizer inserts a partial ``WindowGroupLimit`` before that exchange,
+so a user with millions of counterparties still sends at most k rows per task.
+The full ranking is computed over a range-partitioned global sort instead, so
+no task has to hold one user's whole list of pairs.  Joins back onto per-user aggregates are equi-joins that adaptive
 execution splits when one user dominates.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.clean import SILVER_SQL
 from ledgerflow.schemas import AMOUNT, COUNTERPARTY, RANK, TOTAL, TOTAL_TYPE, USER
+from ledgerflow.session import materialize, scratch_path
 
 PAIR_TOTALS_SQL = f"""
 SELECT user_id, counterparty_id, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
@@ -111,10 +113,38 @@ def rank_counterparties(
     counterparty: str = COUNTERPARTY,
     total: str = TOTAL,
     rank: str = RANK,
+    balanced: bool = True,
 ) -> DataFrame:
-    """Number each user's pairs 1..n, largest total first, with a fixed tie-break."""
-    window = Window.partitionBy(user).orderBy(*ranking_order(total, counterparty))
-    return pairs.withColumn(rank, F.row_number().over(window))
+    """Number each user's pairs 1..n, largest total first, with a fixed tie-break.
+
+    ``balanced`` ranks without gathering a user's pairs in one task: a global
+    sort range-partitions the pairs by (user, order), so a user with millions
+    of counterparties spans many tasks.  Each task numbers its rows in order;
+    a small per-(task, user) count table gives every user's offset in earlier
+    tasks.  The sorted rows are written once to the checkpoint folder so both
+    uses see the same partitioning.  With ``balanced=False`` it is a plain
+    window over each user.
+    """
+    if not balanced:
+        window = Window.partitionBy(user).orderBy(*ranking_order(total, counterparty))
+        return pairs.withColumn(rank, F.row_number().over(window))
+    spark = pairs.sparkSession
+    ordered = pairs.orderBy(F.asc_nulls_first(user), *ranking_order(total, counterparty))
+    tagged = materialize(
+        ordered.withColumns({"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()}),
+        scratch_path(spark, "ranked-pairs"),
+    )
+    counts = tagged.groupBy("_part", user).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(user).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    joined = tagged.alias("t").join(
+        offsets.alias("o"),
+        (F.col("t._part") == F.col("o._part")) & F.col(f"t.{user}").eqNullSafe(F.col(f"o.{user}")),
+    )
+    position = F.col("o._before") + F.col("t._pos") - F.col("o._first") + F.lit(1)
+    return joined.select(
+        *[F.col(f"t.{c}").alias(c) for c in pairs.columns], position.cast("int").alias(rank)
+    )
 
 
 def project_columns(
@@ -138,7 +168,7 @@ def top_k_pairs(
     on both sides of the shuffle, so a user's pairs are cut to ``k`` per task
     before they move.
     """
-    ranked = rank_counterparties(pairs, user, counterparty, total, rank)
+    ranked = rank_counterparties(pairs, user, counterparty, total, rank, balanced=False)
     return ranked.where(F.col(rank) <= F.lit(k))
 
 

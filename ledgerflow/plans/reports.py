@@ -75,7 +75,8 @@ def rank_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold columns of every ranked pair."""
-    return mart.project_columns(mart.rank_counterparties(_pairs(spark, data_dir)))
+    # Only the pairs' columns are kept, so the rank is never computed.
+    return mart.project_columns(mart.rank_counterparties(_pairs(spark, data_dir), balanced=False))
 
 
 def top_counterparty(spark: SparkSession, data_dir: str) -> DataFrame:

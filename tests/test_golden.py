@@ -120,3 +120,16 @@ def test_tied_top_users(spark):
     silver = to_silver(spark.createDataFrame(EDGE, BRONZE))
     rows = [tuple(r) for r in tied_top_users(pair_totals(silver)).collect()]
     assert rows == [("tie", Decimal("50.00"), 2, "c10")]
+
+
+def test_balanced_ranking_equals_window_ranking_when_one_user_spans_tasks(spark):
+    # One made-up user with 3,000 counterparties (many tied), others small, NULL ids too.
+    rows = [("hot", f"c{i % 1500}", "a", "outgoing", "1/1/2024", str(i % 7)) for i in range(3000)]
+    rows += [(f"u{i}", f"c{i}", "a", "outgoing", "1/1/2024", str(i)) for i in range(200)]
+    rows += [(None, "c1", "a", "outgoing", "1/1/2024", "5"), ("hot", None, "a", None, None, None)]
+    pairs = pair_totals(to_silver(spark.createDataFrame(rows, BRONZE))).repartition(8)
+    balanced = rank_counterparties(pairs)
+    assert balanced.schema["rank"].dataType == rank_counterparties(pairs, balanced=False).schema["rank"].dataType
+    assert sorted(map(tuple, balanced.collect()), key=str) == sorted(
+        map(tuple, rank_counterparties(pairs, balanced=False).collect()), key=str
+    )
