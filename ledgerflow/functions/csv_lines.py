@@ -21,8 +21,13 @@ def _col(c: Column | str) -> Column:
 
 
 def split_fields(line: Column | str) -> Column:
-    """Array of the raw fields of a line, quotes still in place; a trailing comma adds an empty field."""
-    return F.split(_col(line), FIELD_SEPARATOR, -1)
+    """Array of the raw fields of a line, quotes still in place; a trailing comma adds an empty field.
+
+    Lines without a double quote, nearly all of them, take a plain split at
+    commas; only quoted lines pay for the look-ahead expression.
+    """
+    c = _col(line)
+    return F.when(F.instr(c, '"') == 0, F.split(c, ",", -1)).otherwise(F.split(c, FIELD_SEPARATOR, -1))
 
 
 def field_count(line: Column | str) -> Column:
