@@ -54,6 +54,18 @@ SELECT user_id, account_id, counterparty_id, transaction_type, date, {SQL_AMOUNT
 FROM transfers
 """
 
+# ISO-style text without a pattern: yyyy, yyyy-M or yyyy-M-d (then 'T' or a blank
+# and anything), after trimming blanks; missing month and day are 1.
+COERCE_DATE_SQL = """
+WITH t AS (SELECT trim(date, ' ') AS s FROM transfers)
+SELECT CASE WHEN regexp_full_match(s, '(?s)[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([T ].*)?)?)?')
+       THEN TRY_CAST(regexp_extract(s, '^([0-9]{4})', 1) || '-'
+            || lpad(coalesce(nullif(regexp_extract(s, '^[0-9]{4}-([0-9]{1,2})', 1), ''), '1'), 2, '0') || '-'
+            || lpad(coalesce(nullif(regexp_extract(s, '^[0-9]{4}-[0-9]{1,2}-([0-9]{1,2})', 1), ''), '1'), 2, '0')
+            AS DATE) END AS date
+FROM t
+"""
+
 PREVIEW_SQL = f"""
 SELECT * FROM ({SILVER_SQL}) AS silver
 ORDER BY user_id ASC NULLS LAST, account_id ASC NULLS LAST, counterparty_id ASC NULLS LAST,

@@ -172,3 +172,19 @@ def test_jdbc_overwrite_replaces_rows(spark, small_dir):
     store.overwrite(gold, "gold")
     back = store.read(spark, "gold", schema=GOLD)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, gold.collect()), key=str)
+
+
+def test_silver_by_month_folders(spark, small_dir, run_dir):
+    silver = to_silver(spark.read.parquet(f"{small_dir}/transfers.parquet"))
+    store = ParquetStore(os.path.join(run_dir, "store"))
+    back = refresh.write_silver_by_month(spark, store, silver)
+    assert back.count() == silver.count()
+    folder = store.current_path(spark, "silver_by_month")
+    one_month = spark.read.parquet(f"{folder}/year=2023/month=5")
+    expected = silver.where((F.year("date") == 2023) & (F.month("date") == 5))
+    assert sorted(map(tuple, one_month.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    undated = spark.read.parquet(f"{folder}/year=__HIVE_DEFAULT_PARTITION__")
+    assert undated.count() == silver.where(F.col("date").isNull()).count()
+    # A pruned read touches only the matching folders.
+    plan = back.where("year = 2023 AND month = 5")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
