@@ -158,12 +158,15 @@ def jdbc_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jdbc_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold written over a database table that held other rows, read back."""
+    """Gold written over a database table that held other rows, read back.
+
+    The table first holds every pair total with its rank (a wider table with
+    more rows than gold), so any row or column left behind would show.
+    """
     store = _derby(spark, "jdbc_overwrite")
-    unrelated = spark.createDataFrame([("old-user", "old-party", 1)], "user_id string, counterparty_id string, n int")
-    store.overwrite(unrelated, "target")
+    store.overwrite(mart.rank_counterparties(_pairs(spark, data_dir), balanced=False), "target")
     store.overwrite(mart.top_counterparty(_silver(spark, data_dir)), "target")
-    return store.read(spark, "target", schema=GOLD)
+    return store.read(spark, "target")
 
 
 # Data-contract reports.
