@@ -188,3 +188,11 @@ def test_silver_by_month_folders(spark, small_dir, run_dir):
     # A pruned read touches only the matching folders.
     plan = back.where("year = 2023 AND month = 5")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def test_command_line_report(spark, small_dir, run_dir):
+    from ledgerflow.__main__ import main
+
+    out = os.path.join(run_dir, "report")
+    assert main(["report", "contract_report", "--data", small_dir, "--out", out]) == 0
+    assert spark.read.parquet(out).first().n_rows == spark.read.parquet(f"{small_dir}/transfers.parquet").count()
