@@ -18,8 +18,8 @@ from ledgerflow.functions.parsing import (
 )
 from ledgerflow.schemas import AMOUNT, DATE, LEDGER_COLUMNS, TYPE
 
-# DuckDB expressions with the same meaning as the Spark ones above, used by the
-# tests as the expected result.  DuckDB alone would read '1/2/23' as year 23 and
+# DuckDB expressions with the same meaning as ``parse_ledger_date`` and
+# ``parse_amount``, used by the tests as the expected result.  DuckDB alone would read '1/2/23' as year 23 and
 # accept surrounding blanks, hence the regular expressions.
 SQL_DATE = (
     "CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') "
