@@ -102,3 +102,17 @@ def test_incremental_merge_equals_batch_and_resumes(spark, run_dir):
     again = incremental.incremental_gold_upsert(spark, manifest, path_of, store)
     assert _gold_set(again) == _gold_set(batch)
     assert len(store.versions(spark, "gold")) == 4
+
+
+def test_incremental_merge_in_batches_equals_one_at_a_time(spark, run_dir):
+    source = _land(run_dir)
+    manifest = _manifest(spark)
+    store = ParquetStore(os.path.join(run_dir, "store"))
+
+    def path_of(name):
+        return os.path.join(source, name)
+
+    gold = incremental.incremental_gold_upsert(spark, manifest, path_of, store, deliveries_per_merge=3)
+    assert incremental.last_applied(spark, store) == 4
+    assert len(store.versions(spark, "gold")) == 2
+    assert _gold_set(gold) == _gold_set(top_counterparty(to_silver(read_ledger_csv(spark, source))))
