@@ -87,11 +87,19 @@ class ParquetStore:
     def versions(self, spark: SparkSession, layer: str) -> list[str]:
         return committed_versions(spark, self.layer_folder(layer))
 
-    def current_path(self, spark: SparkSession, layer: str, before_sequence: int | None = None) -> str:
-        """Folder of the newest committed version (with a sequence below ``before_sequence`` when given)."""
+    def current_path(
+        self,
+        spark: SparkSession,
+        layer: str,
+        before_sequence: int | None = None,
+        at_sequence: int | None = None,
+    ) -> str:
+        """Folder of the newest committed version, optionally among those below or at a sequence number."""
         versions = self.versions(spark, layer)
         if before_sequence is not None:
             versions = [v for v in versions if "-" in v and int(v.split("-", 1)[0]) < before_sequence]
+        if at_sequence is not None:
+            versions = [v for v in versions if "-" in v and int(v.split("-", 1)[0]) == at_sequence]
         if not versions:
             raise FileNotFoundError(f"layer {layer!r} has no committed version under {self.root}")
         return f"{self.layer_folder(layer)}/{VERSION_PREFIX}{versions[-1]}"
@@ -105,10 +113,11 @@ class ParquetStore:
         layer: str,
         schema: StructType | str | None = None,
         before_sequence: int | None = None,
+        at_sequence: int | None = None,
     ) -> DataFrame:
-        """The newest committed version of ``layer`` (with a sequence below ``before_sequence`` when given)."""
+        """The newest committed version of ``layer``, optionally among those below or at a sequence number."""
         reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(self.current_path(spark, layer, before_sequence))
+        return reader.parquet(self.current_path(spark, layer, before_sequence, at_sequence))
 
 
 class JdbcStore:

@@ -8,7 +8,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.clean import to_silver
-from ledgerflow.operators.mart import top_counterparty
+from ledgerflow.operators.mart import pair_totals, top_counterparty
 from ledgerflow.plans import incremental
 from ledgerflow.schemas import BRONZE, LEDGER_HEADER
 from ledgerflow.sources.csv_ledger import read_ledger_csv
@@ -116,3 +116,20 @@ def test_incremental_merge_in_batches_equals_one_at_a_time(spark, run_dir):
     assert incremental.last_applied(spark, store) == 4
     assert len(store.versions(spark, "gold")) == 2
     assert _gold_set(gold) == _gold_set(top_counterparty(to_silver(read_ledger_csv(spark, source))))
+
+
+def test_incremental_restart_ignores_a_merge_that_stopped_before_gold(spark, run_dir):
+    source = _land(run_dir)
+    manifest = _manifest(spark)
+    store = ParquetStore(os.path.join(run_dir, "store"))
+
+    def path_of(name):
+        return os.path.join(source, name)
+
+    incremental.incremental_gold_upsert(spark, manifest.where("delivery_id <= 1"), path_of, store)
+    # A merge of delivery 2 that wrote its pair totals and stopped before its gold.
+    delta = to_silver(read_ledger_csv(spark, path_of("d2.csv")))
+    pairs = store.read(spark, "pair_totals", schema=incremental.PAIRS_SCHEMA)
+    store.overwrite(incremental.merge_pair_totals(pairs, pair_totals(delta).withColumn("_in", F.lit(True))), "pair_totals", sequence=2)
+    gold = incremental.incremental_gold_upsert(spark, manifest, path_of, store, deliveries_per_merge=3)
+    assert _gold_set(gold) == _gold_set(top_counterparty(to_silver(read_ledger_csv(spark, source))))
