@@ -191,3 +191,104 @@ def top_users_by_volume(silver: DataFrame, n: int = 100) -> DataFrame:
     # At most n rows remain, so a global window over them is cheap.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.select("rank", USER, TOTAL)
+
+
+PAIR_HISTORY_SQL = f"""
+SELECT user_id, counterparty_id, min(date) AS first_date, max(date) AS last_date,
+       count(DISTINCT date) AS active_days, count(DISTINCT date_trunc('month', date)) AS active_months,
+       count(*) AS n_transfers, {_SUM} AS total_amount
+FROM ({SILVER_SQL}) AS silver WHERE date IS NOT NULL
+GROUP BY user_id, counterparty_id
+"""
+
+COUNTERPARTY_CONCENTRATION_SQL = f"""
+WITH gross AS (
+  SELECT user_id, counterparty_id, sum(abs(amount)) AS gross FROM ({SILVER_SQL}) AS silver
+  GROUP BY user_id, counterparty_id),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY gross DESC NULLS LAST,
+                               counterparty_id ASC NULLS LAST) AS r FROM gross)
+SELECT user_id, count(*) AS n_counterparties, CAST(sum(gross) AS DECIMAL(28,2)) AS gross_total,
+       CASE WHEN sum(gross) > 0 THEN CAST(coalesce(sum(gross) FILTER (r <= 1), 0) AS DOUBLE) / CAST(sum(gross) AS DOUBLE) END AS top1_share,
+       CASE WHEN sum(gross) > 0 THEN CAST(coalesce(sum(gross) FILTER (r <= 3), 0) AS DOUBLE) / CAST(sum(gross) AS DOUBLE) END AS top3_share,
+       CASE WHEN sum(gross) > 0 THEN CAST(coalesce(sum(gross) FILTER (r <= 10), 0) AS DOUBLE) / CAST(sum(gross) AS DOUBLE) END AS top10_share
+FROM ranked GROUP BY user_id
+"""
+
+MONTHLY_TOP_CHANGES_SQL = f"""
+WITH tops AS ({MONTHLY_TOP_COUNTERPARTY_SQL}),
+seq AS (
+  SELECT user_id, month, counterparty_id,
+         lag(counterparty_id) OVER (PARTITION BY user_id ORDER BY month) AS previous,
+         row_number() OVER (PARTITION BY user_id ORDER BY month) AS nth
+  FROM tops)
+SELECT month, count(*) AS n_users,
+       count(*) FILTER (nth = 1) AS n_first,
+       count(*) FILTER (nth > 1 AND counterparty_id IS DISTINCT FROM previous) AS n_changed
+FROM seq GROUP BY month
+"""
+
+
+def pair_history(silver: DataFrame) -> DataFrame:
+    """Per (user, counterparty) with a valid date: first and last day, active days and months, transfers, money.
+
+    Shows how long each relationship has run and whether it has gone quiet.
+    """
+    return (
+        silver.where(F.col(DATE).isNotNull())
+        .groupBy(USER, COUNTERPARTY)
+        .agg(
+            F.min(DATE).alias("first_date"),
+            F.max(DATE).alias("last_date"),
+            F.countDistinct(DATE).alias("active_days"),
+            F.countDistinct(F.trunc(DATE, "month")).alias("active_months"),
+            F.count(F.lit(1)).alias("n_transfers"),
+            _total(),
+        )
+    )
+
+
+def counterparty_concentration(silver: DataFrame) -> DataFrame:
+    """Per user: how much of the money moved (in absolute value) goes to the top 1, 3 and 10 counterparties.
+
+    Gross money per pair is the sum of absolute valid amounts, ranked as gold
+    ranks totals.  Only each user's ten largest pairs are kept after the ranking
+    (a ``WindowGroupLimit`` on both sides of the shuffle), and the user's gross
+    total is a separate partial aggregate joined back, so a user with very many
+    counterparties is never gathered in one task.  Shares are NULL when the
+    user's gross total is zero or unknown.
+    """
+    gross = silver.groupBy(USER, COUNTERPARTY).agg(F.sum(F.abs(AMOUNT)).alias("gross"))
+    window = Window.partitionBy(USER).orderBy(*ranking_order("gross", COUNTERPARTY))
+    top = gross.withColumn("_r", F.row_number().over(window)).where(F.col("_r") <= 10)
+    head = top.groupBy(USER).agg(
+        *[F.sum(F.when(F.col("_r") <= k, F.col("gross"))).alias(f"_g{k}") for k in (1, 3, 10)]
+    )
+    totals = gross.groupBy(USER).agg(
+        F.count(F.lit(1)).alias("n_counterparties"), F.sum("gross").cast(TOTAL_TYPE).alias("gross_total")
+    )
+    joined = totals.alias("t").join(head.alias("h"), F.col(f"t.{USER}").eqNullSafe(F.col(f"h.{USER}")))
+    positive = F.col("t.gross_total") > 0
+    shares = [
+        F.when(positive, F.coalesce(F.col(f"h._g{k}"), F.lit(0)).cast("double") / F.col("t.gross_total").cast("double"))
+        .alias(f"top{k}_share")
+        for k in (1, 3, 10)
+    ]
+    return joined.select(F.col(f"t.{USER}").alias(USER), "t.n_counterparties", "t.gross_total", *shares)
+
+
+def monthly_top_changes(silver: DataFrame) -> DataFrame:
+    """Per month: users with a monthly top counterparty, users in their first active month, and users whose top changed.
+
+    A change compares a user's top with the top of the user's previous active
+    month.  The window runs over one user's months (a few dozen rows per user).
+    """
+    tops = monthly_top_counterparty(silver)
+    by_user = Window.partitionBy(USER).orderBy("month")
+    seq = tops.withColumns({"_previous": F.lag(COUNTERPARTY).over(by_user), "_nth": F.row_number().over(by_user)})
+    changed = (F.col("_nth") > 1) & ~F.col(COUNTERPARTY).eqNullSafe(F.col("_previous"))
+    return seq.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_users"),
+        F.count_if(F.col("_nth") == 1).alias("n_first"),
+        F.count_if(changed).alias("n_changed"),
+    )

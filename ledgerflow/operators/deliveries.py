@@ -225,3 +225,28 @@ def redelivered_files(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     confirmed = candidates.join(matched, DELIVERY).where(F.col("n_matched") == F.col("n_lines"))
     return confirmed.select(DELIVERY, "file_name", "original_delivery_id")
+
+
+DELIVERY_LAG_PROFILE_SQL = """
+SELECT source, count(*) AS n_files,
+       count(*) FILTER (file_name LIKE '%.resend.csv') AS n_resent,
+       CAST(min(date_diff('day', business_date, CAST(timezone('UTC', arrived_at) AS DATE))) AS INTEGER) AS min_lag_days,
+       CAST(max(date_diff('day', business_date, CAST(timezone('UTC', arrived_at) AS DATE))) AS INTEGER) AS max_lag_days,
+       avg(date_diff('day', business_date, CAST(timezone('UTC', arrived_at) AS DATE))) AS avg_lag_days
+FROM ledger_deliveries GROUP BY source
+"""
+
+
+def delivery_lag_profile(deliveries: DataFrame) -> DataFrame:
+    """Per sending system: files, resent files, and the smallest, largest and mean arrival lag in days.
+
+    The lag is the number of days from a file's business day to the UTC day it arrived.
+    """
+    lag = F.datediff(F.to_date("arrived_at"), F.col("business_date"))
+    return deliveries.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.count_if(F.col("file_name").endswith(".resend.csv")).alias("n_resent"),
+        F.min(lag).alias("min_lag_days"),
+        F.max(lag).alias("max_lag_days"),
+        F.avg(lag).alias("avg_lag_days"),
+    )

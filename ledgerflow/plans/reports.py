@@ -235,6 +235,18 @@ def top_users_by_volume(spark: SparkSession, data_dir: str, n: int = 100) -> Dat
     return activity.top_users_by_volume(_silver(spark, data_dir), n)
 
 
+def pair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.pair_history(_silver(spark, data_dir))
+
+
+def counterparty_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.counterparty_concentration(_silver(spark, data_dir))
+
+
+def monthly_top_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.monthly_top_changes(_silver(spark, data_dir))
+
+
 # Sketches and networks.
 
 
@@ -277,6 +289,10 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.redelivered_files(tables.ledger_lines(spark, data_dir), tables.ledger_deliveries(spark, data_dir))
 
 
+def delivery_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.delivery_lag_profile(tables.ledger_deliveries(spark, data_dir))
+
+
 def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.late_lines(tables.ledger_lines(spark, data_dir), tables.ledger_deliveries(spark, data_dir))
 
