@@ -12,6 +12,8 @@ from ledgerflow.functions.parsing import (
     parse_amount,
     parse_ledger_date,
     pattern_shape,
+    utc_day,
+    utc_midnight,
 )
 
 __all__ = [
@@ -28,4 +30,6 @@ __all__ = [
     "parse_ledger_date",
     "pattern_shape",
     "split_fields",
+    "utc_day",
+    "utc_midnight",
 ]

@@ -107,3 +107,13 @@ def any_overlong(columns, limit: int = TEXT_LIMIT) -> Column:
     for flag in flags[1:]:
         out = out | flag
     return out
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
+
+
+def utc_midnight(day: Column | str, plus_days: int = 0) -> Column:
+    """00:00 UTC of a date (plus ``plus_days`` days) as a timestamp, whatever the session's time zone."""
+    return F.timestamp_seconds((F.unix_date(_col(day)) + F.lit(plus_days)).cast("long") * F.lit(86400))

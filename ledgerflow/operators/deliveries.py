@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.csv_lines import field_count, field_value, split_fields
-from ledgerflow.functions.parsing import DAY_FIRST, any_overlong, is_bad, parse_amount, parse_ledger_date
+from ledgerflow.functions.parsing import DAY_FIRST, any_overlong, is_bad, parse_amount, parse_ledger_date, utc_day
 from ledgerflow.operators.clean import SQL_AMOUNT, SQL_DATE
 from ledgerflow.schemas import LEDGER_COLUMNS, LEDGER_HEADER, TEXT_LIMIT
 from ledgerflow.sources.csv_ledger import SQL_LINE_FIELDS
@@ -242,7 +242,7 @@ def delivery_lag_profile(deliveries: DataFrame) -> DataFrame:
 
     The lag is the number of days from a file's business day to the UTC day it arrived.
     """
-    lag = F.datediff(F.to_date("arrived_at"), F.col("business_date"))
+    lag = F.datediff(utc_day("arrived_at"), F.col("business_date"))
     return deliveries.groupBy("source").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.count_if(F.col("file_name").endswith(".resend.csv")).alias("n_resent"),

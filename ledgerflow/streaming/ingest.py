@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.functions.parsing import DAY_FIRST, parse_amount, parse_ledger_date
+from ledgerflow.functions.parsing import DAY_FIRST, parse_amount, parse_ledger_date, utc_midnight
 from ledgerflow.operators.clean import to_silver
 from ledgerflow.operators.mart import pair_totals, project_columns, top_k_pairs
 from ledgerflow.schemas import AMOUNT, DATE, GOLD, TOTAL
@@ -126,7 +126,7 @@ def daily_volume_updates(
         parse_amount(AMOUNT).alias(AMOUNT),
         F.col("arrived_at"),
     ).where(F.col(DATE).isNotNull())
-    deadline = F.to_timestamp(F.date_add(F.col(DATE), lateness_days + 1))
+    deadline = utc_midnight(DATE, plus_days=lateness_days + 1)
     in_time = typed.where(F.col("arrived_at") < deadline)
     return in_time.groupBy(DATE).agg(F.count(F.lit(1)).alias("n_transfers"), F.sum(AMOUNT).alias(TOTAL))
 

@@ -128,3 +128,21 @@ def test_csv_line_fields(spark):
         field_count("line").alias("n"), field_value(F.col("f"), 2).alias("second"), field_value(F.col("f"), 6).alias("sixth")
     ).collect()
     assert [tuple(r) for r in rows] == [(4, "b,c", None), (3, "y", None), (6, "u1a1", "1,250.00"), (1, None, None)]
+
+
+def test_utc_days_ignore_the_session_time_zone(spark):
+    from ledgerflow.functions import utc_day, utc_midnight
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2024, 3, 2, 1, 30, tzinfo=dt.UTC),)], "ts timestamp")
+        row = df.select(
+            utc_day("ts").alias("day"),
+            (F.col("ts") < utc_midnight(F.lit(dt.date(2024, 3, 2)), plus_days=1)).alias("before_next"),
+            (F.col("ts") < utc_midnight(F.lit(dt.date(2024, 3, 2)))).alias("before_same"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert row.day == dt.date(2024, 3, 2)
+    assert row.before_next and not row.before_same
