@@ -19,6 +19,24 @@ DEFAULT_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings that keep every task's share of the data near ``partition_bytes``.
+
+    The first shuffle of a job can carry up to the whole input (before partial
+    aggregation shrinks it), so the initial shuffle partition count follows the
+    input size, never below two waves of tasks; adaptive execution then
+    coalesces the partitions that turn out small.  Scan splits use the same
+    target size.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    }
+
+
 def build_session(app_name: str = "ledgerflow", master: str | None = None, **conf: str) -> SparkSession:
     """A SparkSession with the settings above plus ``conf``; ``master`` only when given."""
     builder = SparkSession.builder.appName(app_name)

@@ -146,3 +146,11 @@ def test_utc_days_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert row.day == dt.date(2024, 3, 2)
     assert row.before_next and not row.before_same
+
+
+def test_sizing_conf_scales_with_the_input():
+    from ledgerflow.session import sizing_conf
+
+    big = sizing_conf(100 * 10**12, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == -(-100 * 10**12 // (256 << 20))
+    assert sizing_conf(10**6, 8)["spark.sql.shuffle.partitions"] == "16"
