@@ -305,12 +305,7 @@ def streaming_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerflow.streaming.ingest import read_stream_gold, start_gold_stream
 
     work = scratch_path(spark, "streaming_gold")
-    source = (
-        spark.readStream.schema(BRONZE)
-        .option("pathGlobFilter", f"{tables.TRANSFERS}.parquet")
-        .option("maxFilesPerTrigger", "1")
-        .parquet(data_dir)
-    )
+    source = tables.stream_table(spark, data_dir, tables.TRANSFERS, BRONZE)
     store = ParquetStore(f"{work}/store")
     query = start_gold_stream(spark, source, store, f"{work}/checkpoint")
     query.awaitTermination()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Tables a ledger data folder holds.
 TRANSFERS = "transfers"
@@ -38,3 +39,21 @@ def ledger_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed (user, counterparty, amount) rows with floating amounts."""
     return read_table(spark, data_dir, PAIR_AMOUNTS)
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType, max_files_per_trigger: int = 1
+) -> DataFrame:
+    """The Parquet table ``name`` read as a file stream, a few files per micro-batch.
+
+    A table stored as a folder of part files streams that folder; a table
+    stored as one file streams its folder filtered to that file's name.
+    """
+    path = table_path(data_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", hpath.getName()).parquet(data_dir)

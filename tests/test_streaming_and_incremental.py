@@ -133,3 +133,16 @@ def test_incremental_restart_ignores_a_merge_that_stopped_before_gold(spark, run
     store.overwrite(incremental.merge_pair_totals(pairs, pair_totals(delta).withColumn("_in", F.lit(True))), "pair_totals", sequence=2)
     gold = incremental.incremental_gold_upsert(spark, manifest, path_of, store, deliveries_per_merge=3)
     assert _gold_set(gold) == _gold_set(top_counterparty(to_silver(read_ledger_csv(spark, source))))
+
+
+def test_stream_table_reads_file_and_folder_layouts(spark, small_dir, run_dir):
+    from ledgerflow.sources import tables
+
+    folder_layout = os.path.join(run_dir, "data")
+    spark.read.parquet(f"{small_dir}/transfers.parquet").repartition(3).write.parquet(f"{folder_layout}/transfers.parquet")
+    for data_dir in (small_dir, folder_layout):
+        stream = tables.stream_table(spark, data_dir, "transfers", BRONZE)
+        store = ParquetStore(os.path.join(run_dir, f"store-{len(data_dir)}"))
+        ingest.start_gold_stream(spark, stream, store, os.path.join(run_dir, f"ckpt-{len(data_dir)}")).awaitTermination()
+        batch = top_counterparty(to_silver(spark.read.parquet(f"{small_dir}/transfers.parquet")))
+        assert _gold_set(ingest.read_stream_gold(spark, store)) == _gold_set(batch)
