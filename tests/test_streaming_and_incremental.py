@@ -140,9 +140,9 @@ def test_stream_table_reads_file_and_folder_layouts(spark, small_dir, run_dir):
 
     folder_layout = os.path.join(run_dir, "data")
     spark.read.parquet(f"{small_dir}/transfers.parquet").repartition(3).write.parquet(f"{folder_layout}/transfers.parquet")
-    for data_dir in (small_dir, folder_layout):
+    for i, data_dir in enumerate((small_dir, folder_layout)):
         stream = tables.stream_table(spark, data_dir, "transfers", BRONZE)
-        store = ParquetStore(os.path.join(run_dir, f"store-{len(data_dir)}"))
-        ingest.start_gold_stream(spark, stream, store, os.path.join(run_dir, f"ckpt-{len(data_dir)}")).awaitTermination()
+        store = ParquetStore(os.path.join(run_dir, f"store-{i}"))
+        ingest.start_gold_stream(spark, stream, store, os.path.join(run_dir, f"ckpt-{i}")).awaitTermination()
         batch = top_counterparty(to_silver(spark.read.parquet(f"{small_dir}/transfers.parquet")))
         assert _gold_set(ingest.read_stream_gold(spark, store)) == _gold_set(batch)
