@@ -196,54 +196,67 @@ def duplicate_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: transfers, distinct counterparties and accounts, money moved."""
     return activity.user_totals(_silver(spark, data_dir))
 
 
 def user_direction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and lower-cased direction: transfers and money."""
     return activity.user_direction_totals(_silver(spark, data_dir))
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid business day: transfers, active users and money."""
     return activity.daily_volume(_silver(spark, data_dir))
 
 
 def account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (user, account): transfers and money."""
     return activity.account_totals(_silver(spark, data_dir))
 
 
 def user_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: first and last business day and active days."""
     return activity.user_activity_span(_silver(spark, data_dir))
 
 
 def counterparty_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per counterparty: transfers, distinct users and money."""
     return activity.counterparty_totals(_silver(spark, data_dir))
 
 
 def net_pair_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair: money received, money sent and the net."""
     return activity.net_pair_flow(_silver(spark, data_dir))
 
 
 def monthly_pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (user, counterparty, month): transfers and money."""
     return activity.monthly_pair_totals(_silver(spark, data_dir))
 
 
 def monthly_top_counterparty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (user, month): the counterparty with the largest total."""
     return activity.monthly_top_counterparty(_silver(spark, data_dir))
 
 
 def top_users_by_volume(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The ``n`` users who moved the most money, ranked."""
     return activity.top_users_by_volume(_silver(spark, data_dir), n)
 
 
 def pair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair: first and last day, active days and months, transfers and money."""
     return activity.pair_history(_silver(spark, data_dir))
 
 
 def counterparty_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: share of gross money with the top 1, 3 and 10 counterparties."""
     return activity.counterparty_concentration(_silver(spark, data_dir))
 
 
 def monthly_top_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: users whose monthly top counterparty changed."""
     return activity.monthly_top_changes(_silver(spark, data_dir))
 
 
@@ -251,18 +264,22 @@ def monthly_top_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: estimated distinct counterparties (HLL++) and exact transfers."""
     return sketches.approx_distinct_counterparties(tables.transfers(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per direction: approximate 50th, 90th and 99th percentile amounts."""
     return sketches.approx_amount_quantiles(_silver(spark, data_dir))
 
 
 def heavy_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counterparties in at least one percent of all transfers, with their share."""
     return sketches.heavy_counterparties(tables.transfers(spark, data_dir))
 
 
 def transfer_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per id: its transfer network's smallest id and size."""
     return graph.transfer_components(tables.transfers(spark, data_dir))
 
 
@@ -270,30 +287,36 @@ def transfer_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_report_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: data lines, shape errors and values that do not fit."""
     return deliveries.contract_report_by_file(
         tables.ledger_lines(spark, data_dir), tables.ledger_deliveries(spark, data_dir)
     )
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: declared against delivered data lines."""
     return deliveries.delivery_reconciliation(
         tables.ledger_lines(spark, data_dir), tables.ledger_deliveries(spark, data_dir)
     )
 
 
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data lines whose field count is not six."""
     return deliveries.csv_malformed_lines(tables.ledger_lines(spark, data_dir))
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries that repeat an earlier delivery line for line."""
     return deliveries.redelivered_files(tables.ledger_lines(spark, data_dir), tables.ledger_deliveries(spark, data_dir))
 
 
 def delivery_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sending system: files, resends and arrival lag in days."""
     return deliveries.delivery_lag_profile(tables.ledger_deliveries(spark, data_dir))
 
 
 def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data lines dated before their file's business day."""
     return deliveries.late_lines(tables.ledger_lines(spark, data_dir), tables.ledger_deliveries(spark, data_dir))
 
 
