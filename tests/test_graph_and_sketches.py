@@ -36,8 +36,8 @@ def _bronze(spark, pairs):
 
 
 def test_long_chain_and_hub(spark):
-    # A 60-vertex path (large diameter), a hub shared by three users, a self-loop,
-    # an isolated pair and rows with a NULL end.
+    # A graph made up for the test: a 60-vertex path (large diameter), a hub shared
+    # by three users, a self-loop, an isolated pair and rows with a NULL end.
     chain = [(f"p{i:03d}", f"p{i + 1:03d}") for i in range(60)]
     hub = [("a", "hub"), ("b", "hub"), ("c", "hub")]
     other = [("x", "x"), ("y", "z"), ("n", None), (None, "m")]

@@ -12,6 +12,7 @@ from ledgerflow.operators.clean import to_silver
 from ledgerflow.operators.mart import pair_totals, top_counterparty
 from ledgerflow.schemas import BRONZE
 
+# Ledgers generated for the test, with odd ids, amounts and NULLs.
 ids = st.one_of(st.none(), st.sampled_from(["u1", "u2", "U1", "u1 ", "ü", "u10"]))
 amounts = st.one_of(
     st.none(),
