@@ -84,7 +84,7 @@ def test_quantiles_within_rank_error(spark, odd_dir):
             value = got[key][name]
             positions = [i + 1 for i, v in enumerate(values) if v == value]
             target = math.ceil(q * n)
-            assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1
+            assert positions and min(abs(p - target) for p in positions) <= 0.01 * n
 
 
 def test_heavy_counterparties_are_exact(spark, small_dir):
