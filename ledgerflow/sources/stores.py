@@ -41,17 +41,17 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def committed_versions(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the version folders under ``folder`` whose write committed, oldest first."""
-    fs, hpath = _hadoop_fs(spark, folder)
-    if not fs.exists(hpath):
+    """Names of the version folders under ``folder`` whose write committed, oldest first.
+
+    One glob for the commit markers, however many versions there are.
+    """
+    jvm = spark.sparkContext._jvm
+    fs, _ = _hadoop_fs(spark, folder)
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/{VERSION_PREFIX}*/{COMMIT_MARKER}")
+    markers = fs.globStatus(pattern)
+    if markers is None:
         return []
-    names = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)
-            if fs.exists(marker):
-                names.append(name[len(VERSION_PREFIX) :])
+    names = [m.getPath().getParent().getName()[len(VERSION_PREFIX) :] for m in markers]
     return sorted(names)
 
 
