@@ -292,3 +292,28 @@ def monthly_top_changes(silver: DataFrame) -> DataFrame:
         F.count_if(F.col("_nth") == 1).alias("n_first"),
         F.count_if(changed).alias("n_changed"),
     )
+
+
+DORMANT_RELATIONSHIPS_SQL = f"""
+WITH h AS ({PAIR_HISTORY_SQL}),
+last AS (SELECT max(date) AS d FROM ({SILVER_SQL}) AS silver)
+SELECT h.user_id, h.counterparty_id, h.first_date, h.last_date, h.active_months, h.total_amount,
+       CAST(last.d - h.last_date AS INTEGER) AS days_quiet
+FROM h, last
+WHERE h.active_months >= 3 AND last.d - h.last_date > 90
+"""
+
+
+def dormant_relationships(silver: DataFrame, min_active_months: int = 3, quiet_days: int = 90) -> DataFrame:
+    """Pairs active in at least ``min_active_months`` months with no transfer in the last ``quiet_days`` days.
+
+    "Now" is the ledger's last valid business day, computed once as a scalar
+    subquery (no join), so the result depends only on the data.
+    """
+    last_day = silver.select(F.max(DATE)).scalar()
+    history = pair_history(silver)
+    quiet = F.datediff(last_day, F.col("last_date"))
+    return (
+        history.where((F.col("active_months") >= min_active_months) & (quiet > quiet_days))
+        .select(USER, COUNTERPARTY, "first_date", "last_date", "active_months", TOTAL, quiet.alias("days_quiet"))
+    )

@@ -255,6 +255,11 @@ def counterparty_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.counterparty_concentration(_silver(spark, data_dir))
 
 
+def dormant_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-running pairs with no transfer in the last 90 days of the ledger."""
+    return activity.dormant_relationships(_silver(spark, data_dir))
+
+
 def monthly_top_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: users whose monthly top counterparty changed."""
     return activity.monthly_top_changes(_silver(spark, data_dir))
