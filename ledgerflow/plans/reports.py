@@ -138,7 +138,14 @@ def silver_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _derby(spark: SparkSession, name: str) -> JdbcStore:
-    """A JDBC store on an in-memory Derby database private to this JVM (a fresh one per call)."""
+    """A JDBC store on an in-memory Derby database private to this JVM (a fresh one per call).
+
+    Derby's error log goes to the JVM's standard error instead of a file in the
+    working directory.
+    """
+    system = spark.sparkContext._jvm.java.lang.System
+    if system.getProperty("derby.stream.error.field") is None:
+        system.setProperty("derby.stream.error.field", "java.lang.System.err")
     db = scratch_path(spark, name).rsplit("/", 1)[-1].replace("-", "_")
     return JdbcStore(
         url=f"jdbc:derby:memory:{db};create=true",
