@@ -16,7 +16,8 @@
   dates far from the rest.  No watermark is needed to bound the state: it holds
   one row per calendar day.  A watermark on the line dates would be unsafe,
   because a single future-dated line would advance it past days that can
-  still receive lines in time.
+  still receive lines in time.  Instead, after each micro-batch the days whose
+  bound lies before the latest arrival processed are emitted once, as closed.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from ledgerflow.operators.mart import pair_totals, project_columns, top_k_pairs
 from ledgerflow.schemas import AMOUNT, DATE, GOLD, TOTAL
 from ledgerflow.operators.clean import SQL_AMOUNT, SQL_DATE
 from ledgerflow.sources.csv_ledger import SQL_LINE_FIELDS, read_ledger_csv_stream
-from ledgerflow.sources.stores import ParquetStore
+from ledgerflow.sources.stores import ParquetStore, path_exists
 
 # DuckDB: per business day, the lines whose file arrived before 00:00 UTC of
 # the fourth day after the line's date.
@@ -128,7 +129,9 @@ def daily_volume_updates(
     ).where(F.col(DATE).isNotNull())
     deadline = utc_midnight(DATE, plus_days=lateness_days + 1)
     in_time = typed.where(F.col("arrived_at") < deadline)
-    return in_time.groupBy(DATE).agg(F.count(F.lit(1)).alias("n_transfers"), F.sum(AMOUNT).alias(TOTAL))
+    return in_time.groupBy(DATE).agg(
+        F.count(F.lit(1)).alias("n_transfers"), F.sum(AMOUNT).alias(TOTAL), F.max("arrived_at").alias("last_arrival")
+    )
 
 
 def start_daily_volume_stream(
@@ -141,14 +144,19 @@ def start_daily_volume_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    closed_path: str | None = None,
 ) -> StreamingQuery:
     """Stream the files landing in ``landing`` into per-day volumes, counting late lines within the bound.
 
     Each file is matched to its manifest row by name (a stream-static join) to
     learn when it arrived.  Every micro-batch appends the days it changed,
     tagged with the batch id; ``read_daily_volume`` keeps each day's newest row.
-    A day can no longer change once files arriving after its deadline (its date
-    plus ``lateness_days + 1`` days) have been processed.
+
+    A day can no longer change once a file arriving at or after its deadline
+    (00:00 UTC of the day ``lateness_days + 1`` after it) has been processed,
+    since files are taken in arrival order.  With ``closed_path``, every
+    micro-batch then appends each newly closed day there, once
+    (``read_closed_days``).
     """
     rows = read_ledger_csv_stream(spark, landing, max_files_per_trigger).withColumn(
         "file_name", F.col("_metadata.file_name")
@@ -158,6 +166,8 @@ def start_daily_volume_stream(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(updates_path)
+        if closed_path:
+            close_days(spark, updates_path, closed_path, lateness_days)
 
     writer = (
         updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(append)
@@ -165,19 +175,40 @@ def start_daily_volume_stream(
     return _start(writer, available_now, processing_time)
 
 
+def _latest_per_day(updates: DataFrame) -> DataFrame:
+    latest = updates.groupBy(DATE).agg(F.max("batch_id").alias("batch_id"))
+    return updates.join(latest, [DATE, "batch_id"]).dropDuplicates([DATE, "batch_id"])
+
+
 def read_daily_volume(spark: SparkSession, updates_path: str) -> DataFrame:
     """Each day's row from the newest batch that changed it (a replayed batch writes equal rows)."""
+    return _latest_per_day(spark.read.parquet(updates_path)).select(DATE, "n_transfers", TOTAL)
+
+
+def close_days(spark: SparkSession, updates_path: str, closed_path: str, lateness_days: int = 3) -> None:
+    """Append to ``closed_path`` the days whose bound has passed and that are not there yet.
+
+    The horizon is the latest arrival among the lines counted so far; the
+    tables involved hold one row per day and batch, not per line.
+    """
     updates = spark.read.parquet(updates_path)
-    latest = updates.groupBy(DATE).agg(F.max("batch_id").alias("batch_id"))
-    return (
-        updates.join(latest, [DATE, "batch_id"])
-        .dropDuplicates([DATE, "batch_id"])
-        .select(DATE, "n_transfers", TOTAL)
-    )
+    horizon = updates.select(F.max("last_arrival")).scalar()
+    latest = _latest_per_day(updates)
+    closable = latest.where(utc_midnight(DATE, plus_days=lateness_days + 1) <= F.lit(horizon))
+    if path_exists(spark, closed_path):
+        closable = closable.join(spark.read.parquet(closed_path).select(DATE), DATE, "left_anti")
+    closable.select(DATE, "n_transfers", TOTAL).write.mode("append").parquet(closed_path)
+
+
+def read_closed_days(spark: SparkSession, closed_path: str) -> DataFrame:
+    """The days emitted as closed, each once (a replayed batch may append a day again, with equal values)."""
+    return spark.read.parquet(closed_path).dropDuplicates([DATE])
 
 
 __all__ = [
+    "close_days",
     "daily_volume_updates",
+    "read_closed_days",
     "read_daily_volume",
     "read_stream_gold",
     "start_bronze_stream",

@@ -76,13 +76,24 @@ def test_daily_volume_stream_applies_the_lateness_bound(spark, run_dir):
     inbox, updates, ckpt = (os.path.join(run_dir, p) for p in ("inbox", "updates", "ckpt"))
     os.makedirs(inbox)
     manifest = _manifest(spark)
+    closed = os.path.join(run_dir, "closed")
+    closed_after = []
     for name, _, _ in DELIVERIES:
         shutil.copy2(os.path.join(source, name), inbox)
-        ingest.start_daily_volume_stream(spark, inbox, manifest, updates, ckpt).awaitTermination()
+        ingest.start_daily_volume_stream(spark, inbox, manifest, updates, ckpt, closed_path=closed).awaitTermination()
+        if os.path.exists(closed):
+            closed_after.append(sorted(r.date.isoformat() for r in ingest.read_closed_days(spark, closed).collect()))
+        else:
+            closed_after.append([])
+    # 1/3's bound is 5/3 00:00, passed by d3 (arriving 5/3 08:00); 2/3 (bound 6/3) and
+    # 4/3 (bound 8/3) close with d4 (arriving 9/3); 8/3 (bound 12/3) stays open.
+    assert closed_after == [[], [], ["2024-03-01"], ["2024-03-01", "2024-03-02", "2024-03-04"]]
+    closed_rows = {(r.date.isoformat(), r.n_transfers, float(r.total_amount)) for r in ingest.read_closed_days(spark, closed).collect()}
     got = {(r.date.isoformat(), r.n_transfers, float(r.total_amount)) for r in ingest.read_daily_volume(spark, updates).collect()}
     # The 26/2 line arrives on 3/3, after its bound (1/3 00:00), and is dropped; the
     # 5/3 line arrives 9/3 08:00, after its bound (9/3 00:00), and is dropped too.
     assert got == {("2024-03-01", 2, 35.0), ("2024-03-02", 1, 20.0), ("2024-03-04", 1, -1.0), ("2024-03-08", 1, 3.0)}
+    assert closed_rows <= got
 
 
 def test_incremental_merge_equals_batch_and_resumes(spark, run_dir):
