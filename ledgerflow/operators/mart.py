@@ -252,9 +252,41 @@ def mutual_top_pairs(gold: DataFrame) -> DataFrame:
     )
 
 
+def exact_double_sum(column: str) -> F.Column:
+    """Sum of a DOUBLE column that does not depend on row order or partitioning.
+
+    Floating-point addition is not associative, so a plain sum can change in
+    its last bits with the order tasks deliver rows.  Finite values are summed
+    as exact decimals (18 places) and the total is converted to DOUBLE once, so
+    the result is the same however the rows are split.
+    NaN, or both infinities, give NaN; one infinity gives that infinity; a
+    value too large for the decimal falls back to the plain sum.  NULLs are
+    skipped and a group of NULLs sums to NULL.
+    """
+    a = F.col(column)
+    exact_type = "decimal(38,18)"
+    special = F.isnan(a) | a.isin(float("inf"), float("-inf"))
+    finite = a.isNotNull() & ~special
+    exact = F.try_sum(F.when(finite, a.try_cast(exact_type)))
+    too_big = F.count_if(finite & a.try_cast(exact_type).isNull())
+    n_pos = F.count_if(a == float("inf"))
+    n_neg = F.count_if(a == float("-inf"))
+    return (
+        F.when(F.count(a) == 0, F.lit(None).cast("double"))
+        .when((F.count_if(F.isnan(a)) > 0) | ((n_pos > 0) & (n_neg > 0)), F.lit(float("nan")))
+        .when(n_pos > 0, F.lit(float("inf")))
+        .when(n_neg > 0, F.lit(float("-inf")))
+        .when((too_big == 0) & exact.isNotNull(), exact.cast("double"))
+        .otherwise(F.sum(a))
+    )
+
+
 def top_counterparty_double(pair_amounts: DataFrame) -> DataFrame:
     """Gold over already typed pairs with floating amounts (no date column needed).
 
-    Spark orders NaN above every number, so a pair whose sum is NaN wins.
+    Pair sums use ``exact_double_sum``, so the same data gives the same totals
+    and winners however it is partitioned.  Spark orders NaN above every
+    number, so a pair whose sum is NaN wins.
     """
-    return top_counterparty(pair_amounts)
+    pairs = pair_amounts.groupBy(USER, COUNTERPARTY).agg(exact_double_sum(AMOUNT).alias(TOTAL))
+    return project_columns(top_k_pairs(pairs, 1))

@@ -134,3 +134,24 @@ def test_balanced_ranking_equals_window_ranking_when_one_user_spans_tasks(spark)
     assert sorted(map(tuple, balanced.collect()), key=str) == sorted(
         map(tuple, rank_counterparties(pairs, balanced=False).collect()), key=str
     )
+
+
+def test_double_totals_do_not_depend_on_partitioning(spark, small_dir):
+    df = spark.read.parquet(f"{small_dir}/pair_amounts.parquet")
+    one = sorted(map(tuple, top_counterparty_double(df.coalesce(1)).collect()), key=str)
+    many = sorted(map(tuple, top_counterparty_double(df.repartition(7, "amount")).collect()), key=str)
+    assert one == many
+
+
+def test_double_sum_special_values(spark):
+    from ledgerflow.operators.mart import exact_double_sum
+
+    inf = float("inf")
+    # Made-up amounts per group: plain, NaN, both infinities, one infinity, huge, all NULL.
+    rows = [("a", 0.1), ("a", 0.2), ("b", 1.0), ("b", float("nan")), ("c", inf), ("c", -inf), ("d", -inf), ("d", 5.0),
+            ("e", 1e300), ("e", 1e300), ("f", None)]
+    df = spark.createDataFrame(rows, "k string, amount double")
+    got = {r.k: r.t for r in df.groupBy("k").agg(exact_double_sum("amount").alias("t")).collect()}
+    assert abs(got["a"] - 0.3) <= 6e-17
+    assert got["b"] != got["b"] and got["c"] != got["c"]
+    assert got["d"] == -inf and got["e"] == 2e300 and got["f"] is None
