@@ -7,8 +7,8 @@
 
 * ``start_gold_stream``: running pair totals are kept as streaming state (a
   grouped sum); after each micro-batch the complete pair totals are ranked and
-  written as a new version of gold, named by the batch id, so a replayed batch
-  rewrites the same version instead of adding rows.
+  written as a new version of gold numbered by the batch id, so a replayed
+  batch writes an equal version under the same number instead of adding rows.
 
 * ``start_daily_volume_stream``: per business day, the lines that arrived
   within a lateness bound.  The bound is applied row by row from the delivery's
@@ -27,10 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.parsing import DAY_FIRST, parse_amount, parse_ledger_date, utc_midnight
-from ledgerflow.operators.clean import to_silver
+from ledgerflow.operators.clean import SQL_AMOUNT, SQL_DATE, to_silver
 from ledgerflow.operators.mart import pair_totals, project_columns, top_k_pairs
 from ledgerflow.schemas import AMOUNT, DATE, GOLD, TOTAL
-from ledgerflow.operators.clean import SQL_AMOUNT, SQL_DATE
 from ledgerflow.sources.csv_ledger import SQL_LINE_FIELDS, read_ledger_csv_stream
 from ledgerflow.sources.stores import ParquetStore, path_exists
 
