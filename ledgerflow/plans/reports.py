@@ -9,11 +9,10 @@ inside the session's checkpoint folder and return the stored rows read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow.operators import activity, clean, deliveries, graph, mart, profile, sketches
 from ledgerflow.plans import refresh
-from ledgerflow.schemas import BRONZE, GOLD, SILVER
+from ledgerflow.schemas import BRONZE, SILVER
 from ledgerflow.session import scratch_path
 from ledgerflow.sources import tables
 from ledgerflow.sources.stores import JdbcStore, ParquetStore
