@@ -151,6 +151,10 @@ def start_daily_volume_stream(
     learn when it arrived.  Every micro-batch appends the days it changed,
     tagged with the batch id; ``read_daily_volume`` keeps each day's newest row.
 
+    The manifest's files are listed when the query starts: a file whose
+    delivery is recorded later is matched after the query is restarted (it
+    resumes from its checkpoint), so record deliveries before their files land.
+
     A day can no longer change once a file arriving at or after its deadline
     (00:00 UTC of the day ``lateness_days + 1`` after it) has been processed,
     since files are taken in arrival order.  With ``closed_path``, every
