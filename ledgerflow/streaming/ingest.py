@@ -151,9 +151,11 @@ def start_daily_volume_stream(
     learn when it arrived.  Every micro-batch appends the days it changed,
     tagged with the batch id; ``read_daily_volume`` keeps each day's newest row.
 
-    The manifest's files are listed when the query starts: a file whose
-    delivery is recorded later is matched after the query is restarted (it
-    resumes from its checkpoint), so record deliveries before their files land.
+    The manifest is listed when the query starts, and a file is matched to it
+    when the file is taken: lines of a file whose delivery is not yet in the
+    manifest at that point are not counted.  Record deliveries before their
+    files land, and restart the query (it resumes from its checkpoint) to pick
+    up manifest rows written since it started.
 
     A day can no longer change once a file arriving at or after its deadline
     (00:00 UTC of the day ``lateness_days + 1`` after it) has been processed,
