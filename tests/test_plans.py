@@ -44,3 +44,19 @@ def test_no_query_uses_python_udfs(spark, small_dir):
     for name in ["user_totals", "pair_share", "contract_report_by_file", "redelivered_files", "approx_amount_quantiles"]:
         plan = _plan(getattr(reports, name)(spark, small_dir))
         assert "Python" not in plan, name
+
+
+def test_concentration_keeps_ten_pairs_per_user_per_task(spark, small_dir):
+    plan = _plan(reports.counterparty_concentration(spark, small_dir))
+    assert plan.count("WindowGroupLimit") == 2
+
+
+def test_balanced_ranking_has_no_window_over_a_whole_user(spark, small_dir):
+    from ledgerflow.operators.mart import pair_totals, rank_counterparties
+
+    ranked = rank_counterparties(pair_totals(to_silver(spark.read.parquet(f"{small_dir}/transfers.parquet"))))
+    plan = _plan(ranked)
+    # The only window runs over the small (task, user) count table, partitioned by user
+    # and ordered by task; the pairs themselves are numbered by position.
+    assert plan.count("Window ") + plan.count("Window(") <= 1
+    assert "rangepartitioning" not in plan  # the sorted pairs were written once and are read back
