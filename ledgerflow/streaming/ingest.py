@@ -6,9 +6,8 @@
   query resumes from its checkpoint and every file's rows land exactly once.
 
 * ``start_gold_stream``: running pair totals are kept as streaming state (a
-  grouped sum); after each micro-batch the complete pair totals are ranked and
-  written as a new version of gold numbered by the batch id, so a replayed
-  batch writes an equal version under the same number instead of adding rows.
+  grouped sum); each micro-batch's changed pairs are merged into pair-total and
+  gold tables bucketed by user, rewriting only the buckets it touched.
 
 * ``start_daily_volume_stream``: per business day, the lines that arrived
   within a lateness bound.  The bound is applied row by row from the delivery's
@@ -25,14 +24,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ledgerflow.functions.parsing import DAY_FIRST, parse_amount, parse_ledger_date, utc_midnight
 from ledgerflow.operators.clean import SQL_AMOUNT, SQL_DATE, to_silver
-from ledgerflow.operators.mart import pair_totals, project_columns, top_k_pairs
-from ledgerflow.schemas import AMOUNT, DATE, GOLD, TOTAL
+from ledgerflow.operators.mart import pair_totals, top_k_pairs
+from ledgerflow.schemas import AMOUNT, COUNTERPARTY, DATE, GOLD, TOTAL, USER
+from ledgerflow.session import materialize, remove_own_folder, scratch_path
 from ledgerflow.sources.csv_ledger import SQL_LINE_FIELDS, read_ledger_csv_stream
 from ledgerflow.sources.stores import ParquetStore, path_exists
 
+_BUCKETED_PAIRS = StructType(GOLD.fields + [StructField("bucket", IntegerType())])
+
 # DuckDB: per business day, the lines whose file arrived before 00:00 UTC of
 # the fourth day after the line's date.
 STREAMING_DAILY_VOLUME_SQL = f"""
@@ -75,6 +78,22 @@ def start_bronze_stream(
     return _start(writer.option("path", bronze_path), available_now, processing_time)
 
 
+def user_bucket(buckets: int) -> F.Column:
+    """Bucket number of a row's user: all pairs of one user share a bucket."""
+    return F.pmod(F.xxhash64(USER), F.lit(buckets)).cast("int")
+
+
+def _replace_buckets(df: DataFrame, path: str) -> None:
+    """Replace, in the bucketed table at ``path``, exactly the buckets that ``df`` holds."""
+    (
+        df.repartition("bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
+
+
 def start_gold_stream(
     spark: SparkSession,
     bronze_stream: DataFrame,
@@ -83,22 +102,42 @@ def start_gold_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     date_pattern: str = DAY_FIRST,
+    buckets: int = 64,
 ) -> StreamingQuery:
-    """Keep gold current while bronze rows stream in; pair totals live in the state store.
-
-    Each micro-batch updates the running (user, counterparty) sums; the full
-    table of sums is then ranked and written as gold version ``batch id``.
-    Writing the full gold per batch costs a pass over all pairs, which is why
-    the trigger interval should be sized to the pair count.
+    """Keep gold current while bronze rows stream in; running pair totals live in the state store.
+
+    The streaming aggregate emits, per micro-batch, only the pairs whose totals
+    changed (update mode), with their new totals.  Pair totals and gold are kept
+    as tables partitioned by a hash bucket of the user under ``store.root``; a
+    micro-batch reads and rewrites only the buckets its users fall in (dynamic
+    partition overwrite), so its cost follows the users it touched, not the
+    whole ledger.  New totals replace old ones rather than adding to them, so
+    a micro-batch replayed after a failure writes the same tables again.
     """
     pairs = pair_totals(to_silver(bronze_stream, date_pattern))
+    pairs_path, gold_path = f"{store.root}/stream_pairs", f"{store.root}/stream_gold"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        gold = project_columns(top_k_pairs(batch, 1))
-        store.overwrite(gold, "gold", sequence=batch_id)
+        work = scratch_path(spark, f"stream-gold-{batch_id}")
+        changed = materialize(batch.withColumn("bucket", user_bucket(buckets)), f"{work}/changed")
+        if path_exists(spark, pairs_path):
+            touched = changed.select("bucket").distinct()
+            old = spark.read.schema(_BUCKETED_PAIRS).parquet(pairs_path).join(touched, "bucket", "left_semi")
+            same_pair = F.col(f"o.{USER}").eqNullSafe(F.col(f"c.{USER}")) & F.col(f"o.{COUNTERPARTY}").eqNullSafe(
+                F.col(f"c.{COUNTERPARTY}")
+            )
+            kept = old.alias("o").join(changed.alias("c"), same_pair, "left_anti")
+            merged = kept.unionByName(changed.select(*_BUCKETED_PAIRS.fieldNames()))
+        else:
+            merged = changed.select(*_BUCKETED_PAIRS.fieldNames())
+        merged = materialize(merged, f"{work}/pairs")
+        gold = top_k_pairs(merged, 1).select(*GOLD.fieldNames(), "bucket")
+        _replace_buckets(merged, pairs_path)
+        _replace_buckets(gold, gold_path)
+        remove_own_folder(spark, work)
 
     writer = (
-        pairs.writeStream.outputMode("complete")
+        pairs.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
@@ -106,8 +145,9 @@ def start_gold_stream(
 
 
 def read_stream_gold(spark: SparkSession, store: ParquetStore) -> DataFrame:
-    """The gold version written by the newest finished micro-batch."""
-    return store.read(spark, "gold", schema=GOLD)
+    """Gold as written by the finished micro-batches."""
+    gold = spark.read.schema(StructType(GOLD.fields + [StructField("bucket", IntegerType())]))
+    return gold.parquet(f"{store.root}/stream_gold").select(*GOLD.fieldNames())
 
 
 def daily_volume_updates(
@@ -219,4 +259,5 @@ __all__ = [
     "start_bronze_stream",
     "start_daily_volume_stream",
     "start_gold_stream",
+    "user_bucket",
 ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 import shutil
 
 from pyspark.sql import functions as F
@@ -157,3 +158,37 @@ def test_stream_table_reads_file_and_folder_layouts(spark, small_dir, run_dir):
         ingest.start_gold_stream(spark, stream, store, os.path.join(run_dir, f"ckpt-{i}")).awaitTermination()
         batch = top_counterparty(to_silver(spark.read.parquet(f"{small_dir}/transfers.parquet")))
         assert _gold_set(ingest.read_stream_gold(spark, store)) == _gold_set(batch)
+
+
+def test_gold_stream_rewrites_only_touched_buckets(spark, run_dir):
+    source = _land(run_dir)
+    inbox, ckpt = os.path.join(run_dir, "inbox"), os.path.join(run_dir, "ckpt")
+    store = ParquetStore(os.path.join(run_dir, "store"))
+    os.makedirs(inbox)
+    for name, _, _ in DELIVERIES:
+        shutil.copy2(os.path.join(source, name), inbox)
+
+    def start():
+        stream = spark.readStream.schema(BRONZE).options(header="true", enforceSchema="false").csv(inbox)
+        ingest.start_gold_stream(spark, stream, store, ckpt, buckets=16).awaitTermination()
+
+    def files():
+        root = os.path.join(store.root, "stream_gold")
+        return {
+            folder: sorted(f for f in os.listdir(os.path.join(root, folder)) if f.endswith(".parquet"))
+            for folder in os.listdir(root)
+            if folder.startswith("bucket=")
+        }
+
+    start()
+    before = files()
+    # A made-up later delivery touching only user u6.
+    with open(os.path.join(inbox, "d5.csv"), "w", encoding="utf-8") as f:
+        f.write(LEDGER_HEADER + "\nu6,u6a1,u7,outgoing,9/3/2024,100\n")
+    start()
+    after = files()
+    u6 = spark.createDataFrame([("u6",)], "user_id string").select(ingest.user_bucket(16)).first()[0]
+    changed = {k for k in after if after[k] != before.get(k)}
+    assert changed == {f"bucket={u6}"}
+    gold = {tuple(r) for r in ingest.read_stream_gold(spark, store).collect()}
+    assert ("u6", "u7", Decimal("100.00")) in gold
