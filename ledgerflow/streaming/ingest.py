@@ -21,6 +21,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +33,7 @@ from ledgerflow.functions.parsing import DAY_FIRST, parse_amount, parse_ledger_d
 from ledgerflow.operators.clean import SQL_AMOUNT, SQL_DATE, to_silver
 from ledgerflow.operators.mart import pair_totals, top_k_pairs
 from ledgerflow.schemas import AMOUNT, COUNTERPARTY, DATE, GOLD, TOTAL, USER
-from ledgerflow.session import materialize, remove_own_folder, scratch_path
+from ledgerflow.session import materialize, remove_own_folder
 from ledgerflow.sources.csv_ledger import SQL_LINE_FIELDS, read_ledger_csv_stream
 from ledgerflow.sources.stores import ParquetStore, path_exists
 
@@ -83,6 +86,16 @@ def user_bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(USER), F.lit(buckets)).cast("int")
 
 
+def _committed_stage(spark: SparkSession, work: str) -> str | None:
+    """The merged buckets an earlier attempt of this batch staged and committed, if any."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{work}/pairs-*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    if not found:
+        return None
+    return str(sorted(m.getPath().getParent().toString() for m in found)[0])
+
+
 def _replace_buckets(df: DataFrame, path: str) -> None:
     """Replace, in the bucketed table at ``path``, exactly the buckets that ``df`` holds."""
     (
@@ -112,29 +125,47 @@ def start_gold_stream(
     micro-batch reads and rewrites only the buckets its users fall in (dynamic
     partition overwrite), so its cost follows the users it touched, not the
     whole ledger.  New totals replace old ones rather than adding to them, so
-    a micro-batch replayed after a failure writes the same tables again.
+    a micro-batch replayed after a failure writes the same tables again; the
+    merged buckets are staged under the batch id first, so a replay after a
+    failure in the middle of replacing buckets starts from the staged copy.
     """
     pairs = pair_totals(to_silver(bronze_stream, date_pattern))
     pairs_path, gold_path = f"{store.root}/stream_pairs", f"{store.root}/stream_gold"
+    query_key = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        work = scratch_path(spark, f"stream-gold-{batch_id}")
-        changed = materialize(batch.withColumn("bucket", user_bucket(buckets)), f"{work}/changed")
-        if path_exists(spark, pairs_path):
-            touched = changed.select("bucket").distinct()
-            old = spark.read.schema(_BUCKETED_PAIRS).parquet(pairs_path).join(touched, "bucket", "left_semi")
-            same_pair = F.col(f"o.{USER}").eqNullSafe(F.col(f"c.{USER}")) & F.col(f"o.{COUNTERPARTY}").eqNullSafe(
-                F.col(f"c.{COUNTERPARTY}")
-            )
-            kept = old.alias("o").join(changed.alias("c"), same_pair, "left_anti")
-            merged = kept.unionByName(changed.select(*_BUCKETED_PAIRS.fieldNames()))
+        # Work of this batch lives under a name fixed by the batch id: a replay
+        # after a failure during the bucket replacement finds the merged buckets
+        # staged there and does not read the half-replaced table.
+        work = f"{store.root}/_stream_batches/{query_key}/batch={batch_id}"
+        attempt = uuid.uuid4().hex[:8]
+        # Every attempt reads the whole micro-batch: that is what commits the
+        # streaming state of this batch.
+        changed_path = f"{work}/changed-{attempt}"
+        changed = materialize(batch.withColumn("bucket", user_bucket(buckets)), changed_path)
+        staged = _committed_stage(spark, work)
+        made_here = staged is None
+        if made_here:
+            if path_exists(spark, pairs_path):
+                touched = changed.select("bucket").distinct()
+                old = spark.read.schema(_BUCKETED_PAIRS).parquet(pairs_path).join(touched, "bucket", "left_semi")
+                same_pair = F.col(f"o.{USER}").eqNullSafe(F.col(f"c.{USER}")) & F.col(
+                    f"o.{COUNTERPARTY}"
+                ).eqNullSafe(F.col(f"c.{COUNTERPARTY}"))
+                kept = old.alias("o").join(changed.alias("c"), same_pair, "left_anti")
+                merged = kept.unionByName(changed.select(*_BUCKETED_PAIRS.fieldNames()))
+            else:
+                merged = changed.select(*_BUCKETED_PAIRS.fieldNames())
+            staged = f"{work}/pairs-{attempt}"
+            merged = materialize(merged, staged)
         else:
-            merged = changed.select(*_BUCKETED_PAIRS.fieldNames())
-        merged = materialize(merged, f"{work}/pairs")
+            merged = spark.read.schema(_BUCKETED_PAIRS).parquet(staged)
         gold = top_k_pairs(merged, 1).select(*GOLD.fieldNames(), "bucket")
         _replace_buckets(merged, pairs_path)
         _replace_buckets(gold, gold_path)
-        remove_own_folder(spark, work)
+        remove_own_folder(spark, changed_path)
+        if made_here:
+            remove_own_folder(spark, staged)
 
     writer = (
         pairs.writeStream.outputMode("update")

@@ -6,6 +6,8 @@ import os
 from decimal import Decimal
 import shutil
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.clean import to_silver
@@ -192,3 +194,35 @@ def test_gold_stream_rewrites_only_touched_buckets(spark, run_dir):
     assert changed == {f"bucket={u6}"}
     gold = {tuple(r) for r in ingest.read_stream_gold(spark, store).collect()}
     assert ("u6", "u7", Decimal("100.00")) in gold
+
+
+def test_gold_stream_replay_after_a_crash_mid_replacement(spark, run_dir, monkeypatch):
+    source = _land(run_dir)
+    inbox, ckpt = os.path.join(run_dir, "inbox"), os.path.join(run_dir, "ckpt")
+    store = ParquetStore(os.path.join(run_dir, "store"))
+    os.makedirs(inbox)
+
+    def start():
+        stream = spark.readStream.schema(BRONZE).options(header="true", enforceSchema="false").csv(inbox)
+        ingest.start_gold_stream(spark, stream, store, ckpt, buckets=4).awaitTermination()
+
+    for name, _, _ in DELIVERIES[:2]:
+        shutil.copy2(os.path.join(source, name), inbox)
+    start()
+    real = ingest._replace_buckets
+
+    def crash_after_deleting_a_bucket(df, path):
+        # Stands for a failure between removing an old bucket and moving the new one in.
+        target = os.path.join(path, sorted(os.listdir(path))[0])
+        shutil.rmtree(target)
+        raise RuntimeError("made-up failure during the bucket replacement")
+
+    monkeypatch.setattr(ingest, "_replace_buckets", crash_after_deleting_a_bucket)
+    for name, _, _ in DELIVERIES[2:]:
+        shutil.copy2(os.path.join(source, name), inbox)
+    with pytest.raises(Exception):
+        start()
+    monkeypatch.setattr(ingest, "_replace_buckets", real)
+    start()
+    batch = top_counterparty(to_silver(read_ledger_csv(spark, source)))
+    assert _gold_set(ingest.read_stream_gold(spark, store)) == _gold_set(batch)
