@@ -50,6 +50,9 @@ def main(argv: list[str] | None = None) -> int:
     merge.add_argument("--manifest", required=True)
     merge.add_argument("--landing", required=True)
     merge.add_argument("--store", required=True)
+    merge.add_argument(
+        "--per-merge", type=int, default=1, help="deliveries folded into one rewrite of the pair table (a backlog)"
+    )
 
     report = sub.add_parser("report", help="run one report over a folder of Parquet tables")
     report.add_argument("name", choices=sorted(_reports()))
@@ -71,7 +74,9 @@ def main(argv: list[str] | None = None) -> int:
         )
     elif args.command == "incremental":
         manifest = spark.read.parquet(args.manifest)
-        result = incremental.incremental_gold_upsert(spark, manifest, path_of, ParquetStore(args.store))
+        result = incremental.incremental_gold_upsert(
+            spark, manifest, path_of, ParquetStore(args.store), deliveries_per_merge=args.per_merge
+        )
     else:
         result = _reports()[args.name](spark, args.data)
         if args.out:
