@@ -126,6 +126,10 @@ class JdbcStore:
     ``tables`` maps layer names to table names; ``options`` carries user,
     password, driver and any other JDBC option.  ``partition_columns`` names,
     per layer, a numeric, date or timestamp column to split reads on.
+    ``predicates`` gives, per layer, WHERE conditions that each become one
+    read partition, for tables without such a column (the text-only bronze
+    table); together they must select every row exactly once, for example
+    ``["abs(hashtext(user_id)) % 4 = 0", ..., "user_id IS NULL"]`` on PostgreSQL.
     """
 
     def __init__(
@@ -135,12 +139,14 @@ class JdbcStore:
         options: dict[str, str] | None = None,
         partition_columns: dict[str, str] | None = None,
         num_partitions: int = 4,
+        predicates: dict[str, list[str]] | None = None,
     ):
         self.url = url
         self.tables = dict(tables)
         self.options = dict(options or {})
         self.partition_columns = dict(partition_columns or {})
         self.num_partitions = num_partitions
+        self.predicates = {layer: list(p) for layer, p in (predicates or {}).items()}
 
     def _reader(self, spark: SparkSession):
         return spark.read.format("jdbc").option("url", self.url).options(**self.options)
@@ -179,6 +185,9 @@ class JdbcStore:
         """
         table = self.tables[layer]
         column = partition_column or self.partition_columns.get(layer)
+        if not column and self.predicates.get(layer):
+            df = spark.read.jdbc(self.url, table, predicates=self.predicates[layer], properties=self.options)
+            return self._typed(df, schema)
         reader = self._reader(spark).option("dbtable", table)
         if column:
             lo, hi = self.read_bounds(spark, table, column)
@@ -189,7 +198,10 @@ class JdbcStore:
                     .option("upperBound", str(hi))
                     .option("numPartitions", str(num_partitions or self.num_partitions))
                 )
-        df = reader.load()
-        if schema is not None:
-            df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        return df
+        return self._typed(reader.load(), schema)
+
+    @staticmethod
+    def _typed(df: DataFrame, schema: StructType | None) -> DataFrame:
+        if schema is None:
+            return df
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

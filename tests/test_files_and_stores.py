@@ -196,3 +196,24 @@ def test_command_line_report(spark, small_dir, run_dir):
     out = os.path.join(run_dir, "report")
     assert main(["report", "contract_report", "--data", small_dir, "--out", out]) == 0
     assert spark.read.parquet(out).first().n_rows == spark.read.parquet(f"{small_dir}/transfers.parquet").count()
+
+
+def test_jdbc_read_by_predicates_covers_every_row_once(spark, small_dir):
+    silver = to_silver(spark.read.parquet(f"{small_dir}/transfers.parquet"))
+    store = JdbcStore(
+        url=f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true",
+        tables={"silver": "silver"},
+        options={"driver": "org.apache.derby.jdbc.EmbeddedDriver", "pushDownPredicate": "false"},
+        predicates={
+            "silver": [
+                '"amount" < 0',
+                '"amount" >= 0 AND "amount" < 100',
+                '"amount" >= 100',
+                '"amount" IS NULL',
+            ]
+        },
+    )
+    store.overwrite(silver, "silver")
+    back = store.read(spark, "silver", schema=SILVER)
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, silver.collect()), key=str)
