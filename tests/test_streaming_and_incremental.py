@@ -226,3 +226,9 @@ def test_gold_stream_replay_after_a_crash_mid_replacement(spark, run_dir, monkey
     start()
     batch = top_counterparty(to_silver(read_ledger_csv(spark, source)))
     assert _gold_set(ingest.read_stream_gold(spark, store)) == _gold_set(batch)
+
+
+def test_incremental_with_no_deliveries_gives_empty_gold(spark, run_dir):
+    manifest = _manifest(spark).where("false")
+    gold = incremental.incremental_gold_upsert(spark, manifest, lambda n: n, ParquetStore(os.path.join(run_dir, "s")))
+    assert gold.count() == 0 and gold.columns == ["user_id", "counterparty_id", "total_amount"]
