@@ -99,7 +99,7 @@ def _committed_stage(spark: SparkSession, work: str) -> str | None:
 def _replace_buckets(df: DataFrame, path: str) -> None:
     """Replace, in the bucketed table at ``path``, exactly the buckets that ``df`` holds."""
     (
-        df.repartition("bucket")
+        df.hint("rebalance", "bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
