@@ -152,12 +152,17 @@ class JdbcStore:
         return spark.read.format("jdbc").option("url", self.url).options(**self.options)
 
     def overwrite(self, df: DataFrame, layer: str, **_: object) -> str:
-        """Replace the layer's table with the rows of ``df`` (drop and recreate)."""
+        """Replace the layer's table with the rows of ``df`` (drop and recreate).
+
+        At most ``num_partitions`` connections write at once: Spark coalesces
+        the rows to that many tasks, so a large cluster does not flood the database.
+        """
         table = self.tables[layer]
         (
             df.write.format("jdbc")
             .option("url", self.url)
             .option("dbtable", table)
+            .option("numPartitions", str(self.num_partitions))
             .options(**self.options)
             .mode("overwrite")
             .save()
