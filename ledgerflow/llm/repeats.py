@@ -35,7 +35,9 @@ from ledgerflow.session import materialize, scratch_path
 
 WINDOW = 50
 TRIGGER = 24
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+#: Ranges of triggers per shuffle partition; a task works on one range at a time.
+RANGES = 4
 NO_ID = 2**63 - 1
 CHUNK_SCHEMA = "chunk long, part int, doc_ids binary, sizes binary, data binary"
 _CHUNK = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), *((x, pa.binary()) for x in ("doc_ids", "sizes", "data"))])
@@ -268,7 +270,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     a doc_id count as the last and come back with a NULL id.
     """
     spark = documents.sparkSession
-    ranges = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranges = RANGES * int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = scratch_path(spark, "repeats")
     chunks = materialize(_chunks(documents, ranges), f"{folder}/chunks")
     shared = materialize(_shared_triggers(chunks), f"{folder}/shared")
