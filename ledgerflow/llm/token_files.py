@@ -213,9 +213,8 @@ _ARROW_SEGMENT = [
 ]
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per document in the files: doc_id, ``start`` (ids of all documents before it) and its packed ``ids``."""
-    segments = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
+def decoded_documents(segments: DataFrame) -> DataFrame:
+    """Per document: shard, doc_id, its first id's place in the shard and its packed ``ids``."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,23 +236,36 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                         ["shard", "doc_id", "start", "ids"],
                     )
 
-    documents = segments.mapInArrow(decode, "shard int, doc_id long, start long, ids binary")
+    return segments.mapInArrow(decode, "shard int, doc_id long, start long, ids binary")
+
+
+def with_global_start(documents: DataFrame, segments: DataFrame) -> DataFrame:
+    """Turn places in a shard into places in the whole corpus, by the ids in all shards before."""
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = segments.groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))  # one row per file
     shards = shards.select("shard", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("before"))
-    return documents.join(shards, "shard").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")
+    return documents.join(shards, "shard").withColumn("start", F.col("start") + F.col("before")).drop("shard", "before")
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Per document in the files: doc_id, ``start`` (ids of all documents before it) and its packed ``ids``."""
+    segments = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
+    return with_global_start(decoded_documents(segments), segments)
 
 
 def token_file_digests(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Write the documents' token files to the shared scratch folder, read them back and sum up each document."""
     path = scratch_path(documents.sparkSession, "token-files")
     write_token_files(documents, tokenizer_path, path)
-    return read_token_files(documents.sparkSession, path).select(
+    segments = documents.sparkSession.read.schema(SEGMENT_SCHEMA).parquet(path)
+    digests = decoded_documents(segments).select(  # before the join, which then moves no ids
+        "shard",
         "doc_id",
         "start",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
+    return with_global_start(digests, segments)
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
