@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.groups import sorted_groups, together
+from ledgerflow.llm.membership import possible_members
 from ledgerflow.llm.spans import LOWER, TextBlock, mix, span_hashes, text_blocks, word_windows
 from ledgerflow.operators.graph import DST, SRC, component_roots
 from ledgerflow.session import materialize, scratch_path
@@ -241,8 +242,8 @@ def linked_groups(documents: DataFrame, size: int = 4, percent: int = 85) -> Dat
     counts = member.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("n_blocks"))
     member = member.join(counts, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks").cast("int"))
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    texts = texts.join(member, "doc_id").select("doc_id", "family", "n_blocks", "block", "text")
+    member = materialize(member, f"{folder}/families")
+    texts = possible_members(documents, member).join(member, "doc_id").select("doc_id", "family", "n_blocks", "block", "text")
     members = materialize(_with_tokens(texts, size), f"{folder}/members").withColumn("known", F.col("doc_id"))
     split = members.where("n_blocks > 1")
     hubs = split.where(F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.col("n_blocks") * (BLOCK_DOCS // HUBS)) == 0)
