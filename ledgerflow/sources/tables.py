@@ -54,6 +54,7 @@ def stream_table(
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFileAge", "36500d")  # files older than the newest count too
     if fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", hpath.getName()).parquet(data_dir)

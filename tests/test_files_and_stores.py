@@ -36,14 +36,14 @@ def _files(run_dir):
         "a.csv",
         [
             LEDGER_HEADER,
-            "u1,u1a1,u3,outgoing,1/1/2023,100",
+            "rosa,rosa-1,harbour,outgoing,14/2/2021,55",
             "",
-            'u1,u1a2,u3, incoming ,1/2/2023,"1,250.00"',
-            "u2,u2a1,u5,outgoing,1/2/2023",
-            "u2,u2a1,u6,outgoing,1/4/2023,120,a trailing note",
+            'rosa,rosa-2,harbour, incoming ,15/2/2021,"3,480.10"',
+            "emil,emil-1,sawmill,outgoing,16/2/2021",
+            "emil,emil-1,tannery,outgoing,17/2/2021,71.40,see letter",
         ],
     )
-    _write(landing, "b.csv", [LEDGER_HEADER, f"{long_id},u1a1,u4,incoming,1/5/2023,200", ",,,,,"])
+    _write(landing, "b.csv", [LEDGER_HEADER, f"{long_id},depot-7,weaver,incoming,18/2/2021,33", ",,,,,"])
     _write(landing, "empty.csv", [LEDGER_HEADER])
     return landing, long_id
 
@@ -52,11 +52,11 @@ def test_csv_reader_by_position(spark, run_dir):
     landing, long_id = _files(run_dir)
     rows = {tuple(r) for r in read_ledger_csv(spark, landing).collect()}
     assert rows == {
-        ("u1", "u1a1", "u3", "outgoing", "1/1/2023", "100"),
-        ("u1", "u1a2", "u3", " incoming ", "1/2/2023", "1,250.00"),
-        ("u2", "u2a1", "u5", "outgoing", "1/2/2023", None),
-        ("u2", "u2a1", "u6", "outgoing", "1/4/2023", "120"),
-        (long_id, "u1a1", "u4", "incoming", "1/5/2023", "200"),
+        ("rosa", "rosa-1", "harbour", "outgoing", "14/2/2021", "55"),
+        ("rosa", "rosa-2", "harbour", " incoming ", "15/2/2021", "3,480.10"),
+        ("emil", "emil-1", "sawmill", "outgoing", "16/2/2021", None),
+        ("emil", "emil-1", "tannery", "outgoing", "17/2/2021", "71.40"),
+        (long_id, "depot-7", "weaver", "incoming", "18/2/2021", "33"),
         (None, None, None, None, None, None),
     }
 
@@ -132,9 +132,9 @@ def test_daily_refresh_resumes_at_unfinished_stage(spark, run_dir):
     gold = refresh.daily_refresh(spark, manifest, path_of, store, retry_delay_s=0)
     assert len(store.versions(spark, "bronze")) == 1
     assert {tuple(r) for r in gold.collect()} == {
-        ("u1", "u3", Decimal("100.00")),
-        ("u2", "u6", Decimal("120.00")),
-        ("u" + "9" * 255, "u4", Decimal("200.00")),
+        ("rosa", "harbour", Decimal("55.00")),
+        ("emil", "tannery", Decimal("71.40")),
+        ("u" + "9" * 255, "weaver", Decimal("33.00")),
         (None, None, None),
     }
     assert refresh.arrival_day(manifest) == dt.date(2024, 1, 5)
@@ -144,6 +144,44 @@ def test_daily_refresh_resumes_at_unfinished_stage(spark, run_dir):
     assert only_first_day.count() == 2
 
 
+def test_daily_refresh_gives_the_gold_of_its_own_day(spark, run_dir):
+    landing = os.path.join(run_dir, "landing")
+    os.makedirs(landing)
+    for day, amount in (("one", "5"), ("two", "8"), ("late", "20")):
+        _write(landing, f"{day}.csv", [LEDGER_HEADER, f"vera,v1,{day},outgoing,1/3/2021,{amount}"])
+    rows = [(1, "one.csv", dt.datetime(2021, 3, 1, 12)), (2, "two.csv", dt.datetime(2021, 3, 2, 12))]
+    schema = "delivery_id long, file_name string, arrived_at timestamp"
+    manifest = spark.createDataFrame(rows, schema)
+    store = ParquetStore(os.path.join(run_dir, "store"))
+
+    def top(day, deliveries=manifest, **options):
+        gold = refresh.daily_refresh(
+            spark, deliveries, lambda n: os.path.join(landing, n), store, day=dt.date(2021, 3, day), retry_delay_s=0, **options
+        )
+        return gold.first().counterparty_id
+
+    assert [top(1), top(2), top(1)] == ["one", "two", "one"]
+    top(1, stages=("bronze",))  # stopped after bronze, then another day runs
+    assert [top(2), top(1)] == ["two", "one"]
+    later = manifest.union(spark.createDataFrame([(3, "late.csv", dt.datetime(2021, 3, 1, 20))], schema))
+    assert top(1, later) == "late"
+
+
+def test_csv_reader_keeps_backslashes_and_doubled_quotes(spark, run_dir):
+    _write(run_dir, "q.csv", [LEDGER_HEADER, 'a,b,"c\\",outgoing,1/1/2021,1', 'a,b,"say ""hi""",outgoing,1/1/2021,2'])
+    found = read_ledger_csv(spark, os.path.join(run_dir, "q.csv")).orderBy("amount").collect()
+    assert [(r.counterparty_id, r.amount) for r in found] == [("c\\", "1"), ('say "hi"', "2")]
+
+
+def test_wrong_header_fails_pruned_reads_too(spark, run_dir):
+    swapped = ",".join(reversed(LEDGER_HEADER.split(",")))
+    _write(run_dir, "w.csv", [swapped, "1,1/1/2021,outgoing,c,b,a"])
+    frame = read_ledger_csv(spark, os.path.join(run_dir, "w.csv"))
+    for action in (frame.count, frame.select("user_id").collect):
+        with pytest.raises(Exception, match="header"):
+            action()
+
+
 def _derby():
     db = "t" + uuid.uuid4().hex[:10]
     return JdbcStore(
