@@ -132,6 +132,20 @@ def test_incremental_merge_in_batches_equals_one_at_a_time(spark, run_dir):
     assert _gold_set(gold) == _gold_set(top_counterparty(to_silver(read_ledger_csv(spark, source))))
 
 
+def test_incremental_applies_a_delivery_that_joins_the_manifest_late_once(spark, run_dir):
+    source = _land(run_dir)
+    manifest = _manifest(spark)
+    store = ParquetStore(os.path.join(run_dir, "store"))
+
+    def path_of(name):
+        return os.path.join(source, name)
+
+    first = manifest.orderBy("arrived_at", "delivery_id").first().delivery_id
+    incremental.incremental_gold_upsert(spark, manifest.where(F.col("delivery_id") != first), path_of, store)
+    gold = incremental.incremental_gold_upsert(spark, manifest, path_of, store)
+    assert _gold_set(gold) == _gold_set(top_counterparty(to_silver(read_ledger_csv(spark, source))))
+
+
 def test_incremental_restart_ignores_a_merge_that_stopped_before_gold(spark, run_dir):
     source = _land(run_dir)
     manifest = _manifest(spark)
