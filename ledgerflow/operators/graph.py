@@ -47,14 +47,17 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than a vertex to the smallest id in the vertex's neighbourhood."""
     both = edges.select(SRC, DST).union(edges.select(F.col(DST).alias(SRC), F.col(SRC).alias(DST)))
     smallest = both.groupBy(SRC).agg(F.min(DST).alias("m"))
-    linked = both.join(smallest, SRC).where(F.col(DST) > F.col(SRC))
+    smallest = smallest.withColumnRenamed(SRC, "v")
+    # Both sides are exchanged on their own for a NULL-safe key, so that a hub's rows can be split.
+    linked = both.join(smallest, F.col(SRC).eqNullSafe(F.col("v"))).where(F.col(DST) > F.col(SRC))
     return linked.select(F.col(DST).alias(SRC), F.least("m", SRC).alias(DST)).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a vertex and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy(SRC).agg(F.min(DST).alias("m"))
-    neighbours = edges.join(smallest, SRC).select(F.col(DST).alias(SRC), F.col("m").alias(DST))
+    centres = smallest.withColumnRenamed(SRC, "v")
+    neighbours = edges.join(centres, F.col(SRC).eqNullSafe(F.col("v"))).select(F.col(DST).alias(SRC), F.col("m").alias(DST))
     centre = smallest.select(SRC, F.col("m").alias(DST))
     return neighbours.union(centre).where(F.col(SRC) != F.col(DST)).distinct()
 
@@ -100,4 +103,7 @@ def transfer_components(bronze: DataFrame) -> DataFrame:
         "vertex_id", F.coalesce(F.col(DST), F.col("vertex_id")).alias("component_id")
     )
     sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
-    return labelled.join(sizes, "component_id").select("vertex_id", "component_id", "component_size")
+    sizes = sizes.withColumnRenamed("component_id", "root")
+    return labelled.join(sizes, F.col("component_id").eqNullSafe(F.col("root"))).select(
+        "vertex_id", "component_id", "component_size"
+    )
