@@ -41,13 +41,14 @@ def byte_letters() -> dict[str, int]:
 
 
 class BytePairCodec:
-    """Encoder and decoder for a byte-level BPE vocabulary in the JSON format of the tokenizers library."""
+    """Encoder for a byte-level BPE vocabulary in the JSON format of the tokenizers library."""
 
     def __init__(self, spec: bytes):
         spec = json.loads(spec)
         model, letters = spec["model"], byte_letters()
         tokens = {i: bytes(letters[x] for x in text) for text, i in model["vocab"].items()}
         self.ids = {token: i for i, token in tokens.items()}
+        self.tokens = tokens
         self.sizes = {i: len(token) for i, token in tokens.items()}
         self.rank: dict[tuple[int, int], int] = {}
         self.halves: dict[int, tuple[int, int, int]] = {}
@@ -62,26 +63,30 @@ class BytePairCodec:
         for token, i in self.ids.items():
             self.automaton.add_word(token.decode("latin-1"), i)
         self.automaton.make_automaton()
-        self.pair_fits: dict[tuple[int, int], bool] = {}
+        self.edges: tuple[dict, dict] = ({}, {})
         self.shorter: dict[int, int | None] = {}
-        self.words: dict[str, list[int]] = {}
+        self.forget()
 
         self.special = {x["content"]: x["id"] for x in spec.get("added_tokens", [])}
         self.cut_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
-        tokens |= {i: text.encode() for text, i in self.special.items()}
-        table = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
-        self.offsets = np.concatenate(([0], np.cumsum([len(x) for x in table])))
-        self.bytes = np.frombuffer(b"".join(table), dtype=np.uint8)
+
+    def forget(self) -> None:
+        """Drop what was learnt from texts; the vocabulary stays."""
+        self.pair_fits: dict[int, bool] = {}
+        self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The pieces that stood at one edge of a token while it was merged, each with the rank that ended it."""
-        pieces, ended = [], NEVER
-        while True:
-            pieces.append((token, ended))
-            if token not in self.halves:
-                return pieces
-            *halves, ended = self.halves[token]
-            token = halves[side]
+        pieces = self.edges[side].get(token)
+        if pieces is None:
+            pieces, at, ended = [(token, NEVER)], token, NEVER
+            while at in self.halves:
+                *halves, ended = self.halves[at]
+                at = halves[side]
+                pieces.append((at, ended))
+            self.edges[side][token] = pieces
+        return pieces
 
     def fits(self, left: int, right: int) -> bool:
         """Whether merging the text of both tokens gives exactly these two.
@@ -89,20 +94,24 @@ class BytePairCodec:
         It does not if some pair across the border would have merged before one of its pieces
         was used up.  Among merges of one rank the leftmost comes first.
         """
-        found = self.pair_fits.get((left, right))
+        pair = left << 32 | right
+        found = self.pair_fits.get(pair)
         if found is None:
-            found = self.pair_fits[left, right] = not any(
-                self.rank.get((x, y), NEVER) < x_ended and self.rank.get((x, y), NEVER) <= y_ended
-                for x, x_ended in self._edge(left, 1)
-                for y, y_ended in self._edge(right, 0)
-            )
+            if len(self.pair_fits) >= CACHE_PIECES:
+                self.pair_fits.clear()
+            found, rank, starts = True, self.rank, self._edge(right, 0)
+            for x, x_ended in self._edge(left, 1):
+                for y, y_ended in starts:
+                    merged = rank.get((x, y))
+                    if merged is not None and merged < x_ended and merged <= y_ended:
+                        found = False
+            self.pair_fits[pair] = found
         return found
 
     def next_shorter(self, token: int) -> int | None:
         """The longest token that is a proper prefix of ``token``."""
         if token not in self.shorter:
-            start = self.offsets[token]
-            text = self.bytes[start : start + self.sizes[token]].tobytes()
+            text = self.tokens[token]
             self.shorter[token] = next((self.ids[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self.ids), None)
         return self.shorter[token]
 
@@ -137,49 +146,65 @@ class BytePairCodec:
         """Whether merging the token's own text gives the token."""
         return token not in self.halves or self.fits(*self.halves[token][:2]) is False
 
-    def encode(self, text: str) -> Iterator[int]:
-        """Token ids of a text; special tokens are recognised where their text stands."""
-        at = 0
+    def encode(self, text: str) -> bytes:
+        """Packed token ids of a text; special tokens are recognised where their text stands."""
+        found, at = [], 0
         for m in self.cut_special.finditer(text):
-            yield from self._encode_plain(text[at : m.start()])
-            yield self.special[m[0]]
+            found += map(self._word, WORDS.findall(text[at : m.start()]))
+            found.append(np.array(self.special[m[0]], dtype=ID_TYPE).tobytes())
             at = m.end()
-        yield from self._encode_plain(text[at:])
-
-    def _encode_plain(self, text: str) -> Iterator[int]:
-        for word in WORDS.findall(text):
-            ids = self.words.get(word)
-            if ids is None:
-                ids = self.encode_word(word.encode())
-                if len(self.words) >= CACHE_PIECES:
-                    self.words.clear()
-                self.words[word] = ids
-            yield from ids
+        found += map(self._word, WORDS.findall(text[at:]))
+        return b"".join(found)
+
+    def _word(self, word: str) -> bytes:
+        ids = self.words.get(word)
+        if ids is None:
+            ids = self.older_words.get(word) or np.array(self.encode_word(word.encode()), dtype=ID_TYPE).tobytes()
+            if len(self.words) >= CACHE_PIECES:
+                self.older_words, self.words = self.words, {}
+            self.words[word] = ids
+        return ids
+
+
+class OffsetTable:
+    """Decodes ids: the bytes of all tokens stand in one array, and each id names a stretch of it."""
+
+    def __init__(self, spec: bytes):
+        spec, letters = json.loads(spec), byte_letters()
+        tokens = {i: bytes(letters[x] for x in text) for text, i in spec["model"]["vocab"].items()}
+        tokens |= {x["id"]: x["content"].encode() for x in spec.get("added_tokens", [])}
+        table = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.offsets = np.concatenate(([0], np.cumsum([len(x) for x in table])))
+        self.bytes = np.frombuffer(b"".join(table), dtype=np.uint8)
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
-        """The bytes of all tokens in a row: each token is a stretch of one table."""
+        """The bytes of all tokens in a row."""
         starts, ends = self.offsets[ids], self.offsets[ids + np.int64(1)]
         sizes = ends - starts
         before = np.cumsum(sizes) - sizes
         return self.bytes[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
 
 
-_LOADED: dict[str, tuple[BytePairCodec, PieceEncoder]] = {}
+_LOADED: dict[tuple[str, str], BytePairCodec | OffsetTable] = {}
 
 
 class TokenizerFile:
-    """A tokenizer file read on the driver and sent to the workers once; each worker loads it once."""
+    """A tokenizer file read on the driver and sent to the workers once; each worker loads what it needs once."""
 
     def __init__(self, spark: SparkSession, path: str):
         content = Path(path).read_bytes()
         self.key = hashlib.sha256(content).hexdigest()
         self.content = spark.sparkContext.broadcast(content)
 
-    def codec(self) -> tuple[BytePairCodec, PieceEncoder]:
-        if self.key not in _LOADED:
-            codec = BytePairCodec(self.content.value)
-            _LOADED[self.key] = codec, PieceEncoder(codec.encode)
-        return _LOADED[self.key]
+    def codec(self) -> BytePairCodec:
+        if (self.key, "codec") not in _LOADED:
+            _LOADED[self.key, "codec"] = BytePairCodec(self.content.value)
+        return _LOADED[self.key, "codec"]
+
+    def table(self) -> OffsetTable:
+        if (self.key, "table") not in _LOADED:
+            _LOADED[self.key, "table"] = OffsetTable(self.content.value)
+        return _LOADED[self.key, "table"]
 
 
 def encode_texts(documents: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
@@ -189,12 +214,14 @@ def encode_texts(documents: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, pieces = tokenizer.codec()
+        codec = tokenizer.codec()
+        pieces = PieceEncoder(codec.encode)
         for batch in batches:
             for start, end, _ in text_blocks(batch.column(1)):
                 part = batch.slice(start, end - start)
                 packed = [pieces.pack(x or "") for x in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())], ["doc_id", "ids"])
+        codec.forget()  # workers outlive their tasks, and later stages need the memory
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         encode, "doc_id long, ids binary"
@@ -205,10 +232,10 @@ def decode_ids(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """Add ``decoded``: the text of ``ids``, special tokens included; bytes that are no UTF-8 become U+FFFD."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, _ = tokenizer.codec()
+        table = tokenizer.table()
         for batch in batches:
             texts = [
-                codec.decode(np.frombuffer(x or b"", dtype=ID_TYPE)).tobytes().decode("utf-8", "replace")
+                table.decode(np.frombuffer(x or b"", dtype=ID_TYPE)).tobytes().decode("utf-8", "replace")
                 for x in batch.column("ids").to_pylist()
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])

@@ -129,10 +129,12 @@ def _fast_encoder(tokenizer: TokenizerFile) -> PieceEncoder:
         codec = BytePairCodec(spec)
         by_rank = sorted(codec.ids, key=lambda t: codec.halves.get(codec.ids[t], (0, 0, -1))[2])
         ranks = {token: rank for rank, token in enumerate(by_rank)}
-        id_of = np.array([codec.ids[token] for token in by_rank] + list(codec.special.values()), dtype=np.int64)
+        id_of = np.array([codec.ids[token] for token in by_rank] + list(codec.special.values()), dtype=ID_TYPE)
         special = {text: len(ranks) + i for i, text in enumerate(json_special(spec))}
         library = tiktoken.Encoding("file", pat_str=WORDS.pattern, mergeable_ranks=ranks, special_tokens=special)
-        _ENCODERS[tokenizer.key] = PieceEncoder(lambda text: id_of[library.encode(text, allowed_special="all")])
+        _ENCODERS[tokenizer.key] = PieceEncoder(
+            lambda text: id_of[library.encode(text, allowed_special="all")].tobytes()
+        )
     return _ENCODERS[tokenizer.key]
 
 
