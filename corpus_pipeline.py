@@ -40,7 +40,9 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, with their number and a digest of the text they decode to."""
     tokenizer = TokenizerFile(spark, default_tokenizer())
-    return decode_ids(encode_texts(docs, tokenizer), tokenizer).select(
+    # Stored in between, so that no task needs Python workers for both steps at once.
+    encoded = materialize(encode_texts(docs, tokenizer), scratch_path(spark, "token-ids"))
+    return decode_ids(encoded, tokenizer).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         "ids",
