@@ -63,15 +63,15 @@ class BytePairCodec:
         for token, i in self.ids.items():
             self.automaton.add_word(token.decode("latin-1"), i)
         self.automaton.make_automaton()
-        self.edges: tuple[dict, dict] = ({}, {})
-        self.shorter: dict[int, int | None] = {}
         self.forget()
 
         self.special = {x["content"]: x["id"] for x in spec.get("added_tokens", [])}
         self.cut_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
 
     def forget(self) -> None:
-        """Drop what was learnt from texts; the vocabulary stays."""
+        """Drop all that encoding has stored; the vocabulary stays."""
+        self.edges: tuple[dict, dict] = ({}, {})
+        self.shorter: dict[int, int | None] = {}
         self.pair_fits: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
         self.older_words: dict[str, bytes] = {}
