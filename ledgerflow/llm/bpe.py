@@ -28,6 +28,7 @@ from ledgerflow.llm.spans import text_blocks
 #: How byte-level pre-tokenizers cut text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NEVER = 1 << 62
+DECODED_ROWS = 256
 
 
 def byte_letters() -> dict[str, int]:
@@ -234,11 +235,13 @@ def decode_ids(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = tokenizer.table()
         for batch in batches:
-            texts = [
-                table.decode(np.frombuffer(x or b"", dtype=ID_TYPE)).tobytes().decode("utf-8", "replace")
-                for x in batch.column("ids").to_pylist()
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+            for start in range(0, batch.num_rows, DECODED_ROWS):  # a batch may hold very long texts
+                part = batch.slice(start, DECODED_ROWS)
+                texts = [
+                    table.decode(np.frombuffer(x or b"", dtype=ID_TYPE)).tobytes().decode("utf-8", "replace")
+                    for x in part.column("ids").to_pylist()
+                ]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
 
     kinds = ", ".join(f"{name} {kind}" for name, kind in encoded.dtypes)
     return encoded.mapInArrow(decode, f"{kinds}, decoded string")
