@@ -96,6 +96,13 @@ def _committed_stage(spark: SparkSession, work: str) -> str | None:
     return str(sorted(m.getPath().getParent().toString() for m in found)[0])
 
 
+def _buckets_of(changed: DataFrame, path: str) -> DataFrame:
+    """The stored pairs in the buckets that ``changed`` touches; the folders of other buckets are not read."""
+    # At most as many numbers as the table has buckets.
+    touched = [r.bucket for r in changed.select("bucket").distinct().collect()]
+    return changed.sparkSession.read.schema(_BUCKETED_PAIRS).parquet(path).where(F.col("bucket").isin(touched))
+
+
 def _replace_buckets(df: DataFrame, path: str) -> None:
     """Replace, in the bucketed table at ``path``, exactly the buckets that ``df`` holds."""
     (
@@ -147,8 +154,7 @@ def start_gold_stream(
         made_here = staged is None
         if made_here:
             if path_exists(spark, pairs_path):
-                touched = changed.select("bucket").distinct()
-                old = spark.read.schema(_BUCKETED_PAIRS).parquet(pairs_path).join(touched, "bucket", "left_semi")
+                old = _buckets_of(changed, pairs_path)
                 same_pair = F.col(f"o.{USER}").eqNullSafe(F.col(f"c.{USER}")) & F.col(
                     f"o.{COUNTERPARTY}"
                 ).eqNullSafe(F.col(f"c.{COUNTERPARTY}"))

@@ -210,6 +210,19 @@ def test_gold_stream_rewrites_only_touched_buckets(spark, run_dir):
     assert ("u6", "u7", Decimal("100.00")) in gold
 
 
+def test_gold_stream_reads_only_touched_buckets(spark, run_dir):
+    path = os.path.join(run_dir, "pairs")
+    rows = [(f"u{i}", "c", Decimal(i), i % 4) for i in range(12)]
+    schema = "user_id string, counterparty_id string, total_amount decimal(28,2), bucket int"
+    pairs = spark.createDataFrame(rows, schema)
+    pairs.write.partitionBy("bucket").parquet(path)
+    old = ingest._buckets_of(pairs.where("user_id in ('u1', 'u5', 'u2')"), path)
+    assert {r.bucket for r in old.collect()} == {1, 2} and old.count() == 6
+    filters = old._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: ")[1]
+    assert filters.startswith("[bucket") and " IN (" in filters.split("]")[0]
+    assert ingest._buckets_of(pairs.where("false"), path).count() == 0
+
+
 def test_gold_stream_replay_after_a_crash_mid_replacement(spark, run_dir, monkeypatch):
     source = _land(run_dir)
     inbox, ckpt = os.path.join(run_dir, "inbox"), os.path.join(run_dir, "ckpt")
