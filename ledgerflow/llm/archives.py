@@ -48,7 +48,9 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column | None = Non
     )
     copies = rows.where(F.col("size") >= LEAST_REVISIT_BYTES).groupBy("digest")
     copies = copies.agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    rows = rows.join(copies, "digest", "left")
+    # A null-safe comparison has the copies shuffled anew, so that the join can split a very common payload.
+    copies = copies.withColumnRenamed("digest", "copied")
+    rows = rows.join(copies, F.col("digest").eqNullSafe(F.col("copied")), "left")
     revisits = F.coalesce(F.col("first_id") != F.col("page_id"), F.col("page_id").isNull() & F.col("first_id").isNotNull())
 
     http = F.concat(
@@ -68,8 +70,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column | None = Non
         F.lit(f"{END}Content-Type: application/http; msgtype=response{END}Content-Length: "), F.octet_length(block),
         F.lit(END * 2), block,
     )
-    records = rows.select(record.alias("value")).hint("rebalance")
-    records.write.option("lineSep", END * 2).option("compression", "gzip").text(path)
+    # One file per task of the join: files are as large as the session's partitions.
+    rows.select(record.alias("value")).write.option("lineSep", END * 2).option("compression", "gzip").text(path)
 
 
 def url_key(url: str | None) -> str:
