@@ -8,7 +8,7 @@ two-level aggregate on (key, value) first, which also spreads a hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.clean import SILVER_SQL
@@ -317,3 +317,37 @@ def dormant_relationships(silver: DataFrame, min_active_months: int = 3, quiet_d
         history.where((F.col("active_months") >= min_active_months) & (quiet > quiet_days))
         .select(USER, COUNTERPARTY, "first_date", "last_date", "active_months", TOTAL, quiet.alias("days_quiet"))
     )
+
+
+ACCOUNT_STATEMENT_SQL = f"""
+WITH days AS (
+  SELECT user_id, account_id, date,
+         CAST(coalesce(sum(amount) FILTER (transaction_type = 'incoming'), 0) AS DECIMAL(28,2)) AS incoming_total,
+         CAST(coalesce(sum(amount) FILTER (transaction_type = 'outgoing'), 0) AS DECIMAL(28,2)) AS outgoing_total
+  FROM ({SILVER_SQL}) AS silver
+  WHERE date IS NOT NULL AND transaction_type IN ('incoming', 'outgoing')
+  GROUP BY user_id, account_id, date)
+SELECT *, CAST(sum(incoming_total - outgoing_total) OVER (PARTITION BY user_id, account_id ORDER BY date)
+               AS DECIMAL(38,2)) AS balance
+FROM days
+"""
+
+
+def account_statement(silver: DataFrame) -> DataFrame:
+    """Per account and day with a transfer: money received, money sent and the balance since the first day.
+
+    Only dated incoming and outgoing transfers count.  Transfers are summed per day before
+    the running balance is taken, so its window holds one row per calendar day of an account.
+    """
+
+    def total(direction: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(TYPE) == direction, F.col(AMOUNT))), F.lit(0)).cast(TOTAL_TYPE)
+
+    days = (
+        silver.where(F.col(DATE).isNotNull() & F.col(TYPE).isin("incoming", "outgoing"))
+        .groupBy(USER, ACCOUNT, DATE)
+        .agg(total("incoming").alias("incoming_total"), total("outgoing").alias("outgoing_total"))
+    )
+    so_far = Window.partitionBy(USER, ACCOUNT).orderBy(DATE).rowsBetween(Window.unboundedPreceding, 0)
+    balance = F.sum(F.col("incoming_total") - F.col("outgoing_total")).over(so_far)
+    return days.withColumn("balance", balance.cast("decimal(38,2)"))

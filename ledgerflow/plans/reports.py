@@ -256,6 +256,11 @@ def pair_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.pair_history(_silver(spark, data_dir))
 
 
+def account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and day: money received, money sent and the running balance."""
+    return activity.account_statement(_silver(spark, data_dir))
+
+
 def counterparty_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: share of gross money with the top 1, 3 and 10 counterparties."""
     return activity.counterparty_concentration(_silver(spark, data_dir))
