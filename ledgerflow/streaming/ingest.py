@@ -229,10 +229,9 @@ def start_daily_volume_stream(
     tagged with the batch id; ``read_daily_volume`` keeps each day's newest row.
 
     The manifest is listed when the query starts, and a file is matched to it
-    when the file is taken: lines of a file whose delivery is not yet in the
-    manifest at that point are not counted.  Record deliveries before their
-    files land, and restart the query (it resumes from its checkpoint) to pick
-    up manifest rows written since it started.
+    when the file is taken.  A file whose delivery is not yet in the manifest
+    fails the query, so that none of its lines are lost: record the delivery and
+    restart the query, which takes the same files again from its checkpoint.
 
     A day can no longer change once a file arriving at or after its deadline
     (00:00 UTC of the day ``lateness_days + 1`` after it) has been processed,
@@ -244,7 +243,9 @@ def start_daily_volume_stream(
         "file_name", F.col("_metadata.file_name")
     )
     manifest = deliveries.select("file_name", "arrived_at")
-    updates = daily_volume_updates(rows.join(manifest, "file_name"), lateness_days)
+    unlisted = F.raise_error(F.concat(F.lit("No delivery is recorded for the file "), "file_name")).cast("timestamp")
+    listed = rows.join(manifest, "file_name", "left").withColumn("arrived_at", F.coalesce("arrived_at", unlisted))
+    updates = daily_volume_updates(listed, lateness_days)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(updates_path)

@@ -8,6 +8,7 @@ import shutil
 
 import pytest
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.clean import to_silver
@@ -99,6 +100,16 @@ def test_daily_volume_stream_applies_the_lateness_bound(spark, run_dir):
     assert closed_rows <= got
 
 
+def test_daily_volume_stream_waits_for_unlisted_files(spark, run_dir):
+    source = _land(run_dir)
+    updates, ckpt = (os.path.join(run_dir, p) for p in ("updates", "ckpt"))
+    manifest = _manifest(spark)
+    with pytest.raises(StreamingQueryException, match="No delivery is recorded"):
+        ingest.start_daily_volume_stream(spark, source, manifest.where("delivery_id > 1"), updates, ckpt).awaitTermination()
+    ingest.start_daily_volume_stream(spark, source, manifest, updates, ckpt).awaitTermination()
+    assert sum(r.n_transfers for r in ingest.read_daily_volume(spark, updates).collect()) == 5
+
+
 def test_incremental_merge_equals_batch_and_resumes(spark, run_dir):
     source = _land(run_dir)
     manifest = _manifest(spark)
