@@ -23,7 +23,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut lines that many documents share, but for their first occurrence."""
+    """Cut lines that many documents share, and long ones that two share, but for their first occurrence."""
     return without_repeated_lines(docs)
 
 

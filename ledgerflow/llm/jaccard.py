@@ -284,11 +284,15 @@ def _links_across(split: DataFrame, roots: DataFrame, percent: int) -> DataFrame
     return _links(at_home.select(*columns).union(visitors.select(*columns)), percent, "family", "block", "portion")
 
 
-def one_per_group(documents: DataFrame) -> DataFrame:
-    """Keep one document of each group of near copies (five words, similarity 0.8): the one with the smallest doc_id."""
+def near_copies(documents: DataFrame) -> DataFrame:
+    """Documents that are near copies (five words, similarity 0.8) of one with a smaller doc_id, the ``component_id``."""
     groups = linked_groups(documents, size=5, percent=80)
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return documents.join(later, "doc_id", "left_anti")
+    return groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id", "component_id").distinct()
+
+
+def one_per_group(documents: DataFrame) -> DataFrame:
+    """Keep one document of each group of near copies: the one with the smallest doc_id."""
+    return documents.join(near_copies(documents), "doc_id", "left_anti")
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

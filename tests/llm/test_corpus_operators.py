@@ -148,6 +148,22 @@ def test_recurring_lines(spark, monkeypatch, paired):
     assert found == {0: (3, [])} | {i: (3, [1]) for i in range(1, 12)} | {50: (1, [1]), 51: (1, []), 52: (0, [])}
 
 
+def test_long_lines_recur_from_the_second_document_on(spark):
+    passage, shorter = (" ".join(f"{name}{k}" for k in range(n)) for name, n in (("long", 50), ("short", 49)))
+    rows = [(i, f"{passage}\nown {i}\n{shorter}") for i in (4, 7)] + [(9, f"{passage}x\nown 9"), (11, f"own 11\n{passage} twice\n{passage[::-1]}")]
+    found = {r.doc_id: r.repeated for r in lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {4: [], 7: [1], 9: [1], 11: [2]}
+
+
+def test_near_copies_keep_the_lines_they_share(spark):
+    parts = [" ".join(f"part{p}word{k}" for k in range(60)) for p in range(4)]
+    rows = [(1, "\n".join(parts)), (2, "\n".join([*parts, "one more line"])), (3, f"{parts[0]}\nother text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = lines.without_repeated_lines(docs)
+    assert {tuple(r) for r in kept.collect()} == {*rows[:2], (3, "other text")}
+    assert {r.doc_id for r in jaccard.one_per_group(kept).collect()} == {1, 3}
+
+
 def test_banded_edit_distance():
     draw = np.random.default_rng(5)
 
