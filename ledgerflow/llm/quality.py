@@ -161,19 +161,17 @@ def calibrated_threshold(paths: np.ndarray, good: np.ndarray, good_loss: float =
     return float(cuts[best - 1] + cuts[best]) / 2 if gain[best] > 0 else 0.0
 
 
-def judge_quality(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
-    """Statistics and verdict per document: doc_id, the statistics, ``base_failed``, ``path_length`` and ``kept``.
+def _fails_fixed_rules(n_words, n_repeat_words):
+    """Whether a document is too short or mostly repeats itself, for columns or arrays."""
+    return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
+
+
+def _with_fixed_rules(stats: DataFrame) -> DataFrame:
+    return stats.withColumn("base_failed", _fails_fixed_rules(F.col("n_words"), F.col("n_repeat_words")))
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; rows with another value or NULL are
-    ignored).  Without usable labels only the fixed rules decide.  Documents may repeat; each row
-    is judged on its own.
-    """
-    spark = documents.sparkSession
-    stats = materialize(rule_statistics(documents), scratch_path(spark, "quality"))
-    words = F.col("n_words")
-    failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
-    judged = stats.withColumn("base_failed", failed)
 
+def _fitted(judged: DataFrame, labels: DataFrame, fit_rows: int) -> tuple[IsolationForest, float]:
+    """The forest of the labelled documents that pass the fixed rules, and the path length below which it rejects."""
     usable = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     sample = (
         judged.where(~F.col("base_failed"))
@@ -184,7 +182,19 @@ def judge_quality(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_R
     )
     rows = features({k: sample[k].to_numpy(dtype=np.int64) for k in STATISTICS})
     forest = IsolationForest(rows)
-    threshold = calibrated_threshold(forest.path_length(rows), sample["quality"].to_numpy() == 1)
+    return forest, calibrated_threshold(forest.path_length(rows), sample["quality"].to_numpy() == 1)
+
+
+def judge_quality(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
+    """Statistics and verdict per document: doc_id, the statistics, ``base_failed``, ``path_length`` and ``kept``.
+
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; rows with another value or NULL are
+    ignored).  Without usable labels only the fixed rules decide.  Documents may repeat; each row
+    is judged on its own.
+    """
+    spark = documents.sparkSession
+    judged = _with_fixed_rules(materialize(rule_statistics(documents), scratch_path(spark, "quality")))
+    forest, threshold = _fitted(judged, labels, fit_rows)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,9 +211,19 @@ def judge_quality(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_R
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the rules and the forest keep, with their columns."""
-    kept = judge_quality(documents, labels).where("kept").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi")
+    """The documents that the rules and the forest keep, with their columns.
+
+    Each row is judged by its own text, also if it has no doc_id or shares it with others.
+    """
+    forest, threshold = _fitted(_with_fixed_rules(rule_statistics(documents)), labels, FIT_ROWS)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _statistics(batch.column("text").cast(pa.string()))
+            passed = ~_fails_fixed_rules(found["n_words"], found["n_repeat_words"])
+            yield batch.filter(pa.array(passed & (forest.path_length(features(found)) >= threshold)))
+
+    return documents.mapInArrow(keep, documents.schema)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -201,6 +201,15 @@ def test_forest_learns_junk_from_labels(spark):
     assert kept == {i for i in range(400) if i % 10}
 
 
+def test_each_row_is_judged_by_its_own_text(spark):
+    # Invented documents: "again" repeated is junk.
+    clean, junk = " ".join(f"word{k}" for k in range(40)), "again " * 40
+    rows = [(None, clean), (None, junk), (1, clean), (1, junk), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert [tuple(r) for r in quality.good_documents(docs, labels).collect()] == [(None, clean), (1, clean)]
+
+
 def test_neighbours_reach_the_recall(spark):
     points = np.random.default_rng(2).normal(size=(3000, 16))
     points[100:160] = points[100]  # many equal vectors: ties go to the smaller id
