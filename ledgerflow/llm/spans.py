@@ -61,9 +61,12 @@ class TextBlock:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and end byte of every word, and for each text the index of its first word (one more at the end)."""
-        inside = ~_SPACE[self.data]
+    def words(self, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end byte of every word, and for each text the index of its first word (one more at the end).
+
+        ``gaps`` tells for every byte value whether it stands between words.
+        """
+        inside = ~gaps[self.data]
         first = inside.copy()
         first[1:] &= ~inside[:-1]
         last = inside.copy()
