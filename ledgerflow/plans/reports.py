@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import activity, clean, deliveries, graph, mart, profile, sketches
-from ledgerflow.plans import refresh
+from ledgerflow.functions.parsing import utc_day
+from ledgerflow.operators import (
+    activity, clean, deliveries, drift, graph, history, mart, overlap, payments, profile, sketches, unusual,
+)
+from ledgerflow.plans import refresh, retraction, verified
 from ledgerflow.schemas import BRONZE, SILVER
 from ledgerflow.session import scratch_path
 from ledgerflow.sources import tables
@@ -299,6 +302,57 @@ def transfer_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.transfer_components(tables.transfers(spark, data_dir))
 
 
+def transfer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money going round among three users, each paying the next."""
+    return payments.transfer_rings(_silver(spark, data_dir))
+
+
+def counterparty_overlap(spark: SparkSession, data_dir: str, min_shared: int = 3, min_overlap: float = 0.5) -> DataFrame:
+    """Pairs of users who share many of their counterparties."""
+    return overlap.counterparty_overlap(tables.transfers(spark, data_dir), min_shared, min_overlap)
+
+
+def unusual_transfers(spark: SparkSession, data_dir: str, factor: int = 100) -> DataFrame:
+    """Transfers of more than ``factor`` times what their user usually moves."""
+    return unusual.unusual_transfers(_silver(spark, data_dir), factor)
+
+
+# Jobs over the delivered lines that store their result.
+
+
+def gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's top counterparty and total on any past day, stored as periods."""
+    arrival = tables.ledger_deliveries(spark, data_dir).select("delivery_id", utc_day("arrived_at").alias(history.ARRIVED_ON))
+    silver = clean.to_silver(deliveries.ledger_fields(tables.ledger_lines(spark, data_dir)))
+    store = ParquetStore(scratch_path(spark, "gold_history"))
+    store.overwrite(history.gold_history(silver.join(arrival, "delivery_id")), "gold_history")
+    return store.read(spark, "gold_history")
+
+
+def verified_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze from the files whose size and checksum agree with what their senders state."""
+    lines, manifest, checksums = (
+        read(spark, data_dir) for read in (tables.ledger_lines, tables.ledger_deliveries, tables.delivery_checksums)
+    )
+    store = ParquetStore(scratch_path(spark, "verified_landing"))
+    return verified.verified_landing(spark, lines, manifest, checksums, store)
+
+
+def retract_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after all deliveries were loaded and those that repeat an earlier one were taken out again."""
+    lines, manifest = tables.ledger_lines(spark, data_dir), tables.ledger_deliveries(spark, data_dir)
+    store = ParquetStore(scratch_path(spark, "retract_deliveries"))
+    retraction.load_by_delivery(spark, deliveries.ledger_fields(lines), store)
+    return retraction.retract_deliveries(spark, deliveries.redelivered_files(lines, manifest), store)
+
+
+def delivery_drift(spark: SparkSession, data_dir: str, factor: float = 2.5) -> DataFrame:
+    """How far each file's amounts lie from those of its sender's earlier files, judged from stored summaries."""
+    store = ParquetStore(scratch_path(spark, "delivery_drift"))
+    store.overwrite(drift.amount_sketches(tables.ledger_lines(spark, data_dir)), "amount_sketches")
+    return drift.delivery_drift(tables.ledger_deliveries(spark, data_dir), store.read(spark, "amount_sketches"), factor)
+
+
 # Delivery diagnostics.
 
 

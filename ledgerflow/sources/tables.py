@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 TRANSFERS = "transfers"
 LEDGER_LINES = "ledger_lines"
 LEDGER_DELIVERIES = "ledger_deliveries"
+DELIVERY_CHECKSUMS = "delivery_checksums"
 PAIR_AMOUNTS = "pair_amounts"
 
 
@@ -36,6 +37,11 @@ def ledger_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LEDGER_DELIVERIES)
 
 
+def delivery_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each file's sender says its bytes are: delivery_id, byte_size, sha256."""
+    return read_table(spark, data_dir, DELIVERY_CHECKSUMS)
+
+
 def pair_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed (user, counterparty, amount) rows with floating amounts."""
     return read_table(spark, data_dir, PAIR_AMOUNTS)
