@@ -199,13 +199,9 @@ def _links(members: DataFrame, percent: int, *keys: str) -> DataFrame:
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, *keys):
-            ids = group.column("doc_id").to_numpy()
-            ids, first = np.unique(ids, return_index=True)  # a hub may also stand in the block
-            if len(ids) < 2:
-                continue
-            tokens = group.column("tokens")
-            sets = [np.frombuffer(tokens[int(i)].as_py(), dtype=np.uint64) for i in first]
-            found = spanning_links(sets, percent, group.column("known").to_numpy()[first])
+            ids = group.column("doc_id").to_numpy()  # an id may have several texts, and a hub may also stand in the block
+            sets = [np.frombuffer(tokens.as_py(), dtype=np.uint64) for tokens in group.column("tokens")]
+            found = spanning_links(sets, percent, group.column("known").to_numpy()) if len(sets) > 1 else []
             if found:
                 a, b = np.array(found).T
                 yield pa.RecordBatch.from_arrays(
@@ -254,6 +250,7 @@ def linked_groups(documents: DataFrame, size: int = 4, percent: int = 85) -> Dat
         links = links.union(_links_across(split, component_roots(links), percent))
         links = materialize(links, f"{folder}/all-links")
 
+    links = links.union(_same_document(sets, distinct, named))
     groups = component_roots(links).select(F.col(SRC).alias("first_id"), F.col(DST).alias("root"))
     grouped = distinct.join(groups, "first_id", "left").select(*named, F.coalesce("root", "first_id").alias("component_id"))
     return sets.join(grouped, named, "left").select(
@@ -261,6 +258,16 @@ def linked_groups(documents: DataFrame, size: int = 4, percent: int = 85) -> Dat
     )
 
 
+def _same_document(sets: DataFrame, distinct: DataFrame, named: list[str]) -> DataFrame:
+    """Links between the different sets of rows that share a doc_id."""
+    full = sets.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
+    several = full.groupBy("doc_id").agg(*[F.min(c).alias(f"least_{c}") for c in named], *[F.max(c).alias(f"most_{c}") for c in named])
+    differ = " or ".join(f"least_{c} != most_{c}" for c in named)
+    held = full.join(several.where(differ).select("doc_id"), "doc_id").join(distinct.select(*named, "first_id"), named)
+    least = held.groupBy("doc_id").agg(F.min("first_id").alias(DST))
+    return held.join(least, "doc_id").where(F.col("first_id") > F.col(DST)).select(F.col("first_id").alias(SRC), DST).distinct()
+
+
 def _links_across(split: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Links between blocks of large families that the hubs did not already connect.
 

@@ -113,13 +113,10 @@ def mixed_corpus(documents: DataFrame) -> DataFrame:
 
     Rows that share a doc_id are copies of one document and share its draw.
     """
-    draws = mix_documents(documents).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    draws = draws.where("_copies > 0").withColumnRenamed("doc_id", "_doc_id")
-    return (
-        documents.join(draws, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*documents.columns)
-    )
+    draws = mix_documents(documents).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    # Packed, so that columns of the documents can have any name.
+    drawn = documents.select(F.struct("*").alias("row")).join(draws, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    return drawn.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

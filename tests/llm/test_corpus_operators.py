@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -124,6 +125,23 @@ def test_near_copy_groups_equal_all_pairs(documents, texts, monkeypatch, block_d
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_rows_that_share_an_id_are_one_document(spark):
+    x, y, z = (" ".join(f"{name}{k}" for k in range(60)) for name in "xyz")
+    rows = [(1, x), (5, x), (5, y), (7, y + " more"), (8, z), (9, z), (30, None), (None, x), (20, x[:-2]), (20, z[:-2])]
+    found = jaccard.linked_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {None: None, 30: 30} | {i: 1 for i in (1, 5, 7, 8, 9, 20)}
+
+
+def test_stages_keep_columns_of_any_name(spark, run_dir):
+    text = " ".join(f"word{k}" for k in range(60))
+    schema = "doc_id long, text string, source string, n_lines int, repeated string, _copies int, copies int, row int, _doc_id int"
+    rows = [(i, f"{text}\nown words of text {i}", "web", 1, "r", 2, 3, 4, 5) for i in range(3)]
+    docs = spark.createDataFrame(rows, schema)
+    assert [tuple(r)[1:] for r in lines.without_repeated_lines(docs.orderBy("doc_id")).where("doc_id = 0").collect()] == [rows[0][1:]]
+    mixed = mixing.mixed_corpus(docs).collect()
+    assert mixed and set(map(tuple, mixed)) <= set(rows)
+
+
 def test_repeats_equal_a_set_of_all_windows(documents, texts):
     seen: set[bytes] = set()
     found = {r.doc_id: r for r in repeats.remove_repeats(documents).collect()}
@@ -148,6 +166,37 @@ def test_recurring_lines(spark, monkeypatch, paired):
     assert found == {0: (3, [])} | {i: (3, [1]) for i in range(1, 12)} | {50: (1, [1]), 51: (1, []), 52: (0, [])}
 
 
+@pytest.mark.parametrize("paired", [lines.PAIRED_LINES, 4])
+def test_changed_words_in_lines_of_any_length(spark, monkeypatch, paired):
+    monkeypatch.setattr(lines, "PAIRED_LINES", paired)  # with 4, most segments stand in too many lines to pair them
+    draw, rows, expected = random.Random(6), [], {}
+    for n_words in (8, 19, 39, 40, 61, 80, 99, 100, 150, 200):
+        base = [n_words * 1000 + k for k in range(n_words)]
+        texts = [base] * 9
+        for edits in (1, 2, 3, 4, 5) * 3:
+            changed = list(base)
+            for k in sorted(draw.sample(range(n_words), edits), reverse=True):
+                changed[k : k + 1] = draw.choice([[], [1], [2, changed[k]]])
+            texts.append(changed)
+        # Classes by all pairs: one edit for every 20 words of the shorter line, between 1 and 5.
+        group = list(range(len(texts)))
+        for i, j in itertools.combinations(range(len(texts)), 2):
+            shorter = min(len(texts[i]), len(texts[j]))
+            near = lines.within_edits([np.array(texts[i])], [np.array(texts[j])], min(5, max(1, shorter // 20)))[0]
+            if texts[i] == texts[j] or (near and shorter >= 8):
+                group = [group[i] if g == group[j] else g for g in group]
+        first = len(rows)
+        for i, text in enumerate(texts):
+            mates = [k for k, g in enumerate(group) if g == group[i]]
+            recurs = max(len(texts[k]) for k in mates) * (len(mates) - 1) >= 50
+            expected[first + i] = [1] if recurs and i != mates[0] else []
+            rows.append((first + i, " ".join(map(str, text))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.repeated for r in lines.repeated_lines(docs).collect()}
+    assert {i: x for i, x in found.items() if x != expected[i]} == {}
+    assert 100 < sum(map(len, found.values())) < len(rows) - 30
+
+
 def test_long_lines_recur_from_the_second_document_on(spark):
     passage, shorter = (" ".join(f"{name}{k}" for k in range(n)) for name, n in (("long", 50), ("short", 49)))
     rows = [(i, f"{passage}\nown {i}\n{shorter}") for i in (4, 7)] + [(9, f"{passage}x\nown 9"), (11, f"own 11\n{passage} twice\n{passage[::-1]}")]
