@@ -167,6 +167,37 @@ def test_daily_refresh_gives_the_gold_of_its_own_day(spark, run_dir):
     assert top(1, later) == "late"
 
 
+def test_a_resumed_day_never_builds_on_another_jobs_layer(spark, run_dir, monkeypatch):
+    for day in ("one", "two"):
+        _write(run_dir, f"{day}.csv", [LEDGER_HEADER, f"vera,v1,{day},outgoing,1/3/2021,5"])
+    rows = [(1, "one.csv", dt.datetime(2021, 3, 1, 12)), (2, "two.csv", dt.datetime(2021, 3, 2, 12))]
+    manifest = spark.createDataFrame(rows, "delivery_id long, file_name string, arrived_at timestamp")
+    store = ParquetStore(os.path.join(run_dir, "store"))
+
+    def run(day, **options):
+        names = lambda n: os.path.join(run_dir, n)
+        return refresh.daily_refresh(spark, manifest, names, store, day=dt.date(2021, 3, day), retry_delay_s=0, **options)
+
+    run(1)
+    run(1, stages=("bronze",))
+    record = refresh.RunLog.record
+
+    def dies(self, run, stage, finished):
+        if finished:
+            raise OSError("killed")
+        record(self, run, stage, finished)
+
+    monkeypatch.setattr(refresh.RunLog, "record", dies)
+    with pytest.raises(OSError, match="killed"):
+        run(2)  # replaced bronze, but never said so
+    monkeypatch.undo()
+    assert [r.counterparty_id for r in run(1).collect()] == ["one"]
+
+    run(1, stages=("bronze",))
+    refresh.bronze_ingest(spark, os.path.join(run_dir, "two.csv"), store)
+    assert [r.counterparty_id for r in run(1).collect()] == ["one"]
+
+
 def test_csv_reader_keeps_backslashes_and_doubled_quotes(spark, run_dir):
     _write(run_dir, "q.csv", [LEDGER_HEADER, 'a,b,"c\\",outgoing,1/1/2021,1', 'a,b,"say ""hi""",outgoing,1/1/2021,2'])
     found = read_ledger_csv(spark, os.path.join(run_dir, "q.csv")).orderBy("amount").collect()

@@ -40,11 +40,12 @@ def test_rings_with_a_hub(spark):
     assert len(found) == len(expected) > 50 and set(found) == expected
 
 
-@pytest.mark.parametrize(("min_shared", "min_overlap", "paired"), [(3, 0.5, 4), (1, 0.3, 4), (2, 1.0, 3), (4, 0.6, 1000), (3, 0.75, 2)])
+@pytest.mark.parametrize(("min_shared", "min_overlap", "paired"), [(3, 0.5, 8), (1, 0.3, 1000), (2, 1.0, 3)])
 def test_overlap_with_common_counterparties(spark, min_shared, min_overlap, paired):
     draw = random.Random(min_shared)
     common, rare = [f"c{i}" for i in range(6)], [f"r{i}" for i in range(60)]
     sets = {f"u{i}": {*draw.sample(common, draw.randint(0, 6)), *draw.sample(rare, draw.choice([0, 0, 1, 3, 8]))} for i in range(120)}
+    sets |= {f"long{i}": {*(f"l{k}" for k in range(30)), f"own{i}"} for i in range(12)}
     sets |= {f"same{i}": set(common[:4]) for i in range(15)} | {"busy": {*rare, *common}, "busier": {*rare, *common, "x"}}
     rows = [(u, c) for u, found in sets.items() for c in found for _ in range(draw.randint(1, 2))] + [(None, "c0"), ("u1", None)]
     expected = {}
