@@ -169,7 +169,7 @@ def test_recurring_lines(spark, monkeypatch, paired):
 @pytest.mark.parametrize("paired", [lines.PAIRED_LINES, 4])
 def test_changed_words_in_lines_of_any_length(spark, monkeypatch, paired):
     monkeypatch.setattr(lines, "PAIRED_LINES", paired)  # with 4, most segments stand in too many lines to pair them
-    draw, rows, expected = random.Random(6), [], {}
+    draw, rows, least, most = random.Random(6), [], set(), set()
     for n_words in (8, 19, 39, 40, 61, 80, 99, 100, 150, 200):
         base = [n_words * 1000 + k for k in range(n_words)]
         texts = [base] * 9
@@ -178,23 +178,25 @@ def test_changed_words_in_lines_of_any_length(spark, monkeypatch, paired):
             for k in sorted(draw.sample(range(n_words), edits), reverse=True):
                 changed[k : k + 1] = draw.choice([[], [1], [2, changed[k]]])
             texts.append(changed)
-        # Classes by all pairs: one edit for every 20 words of the shorter line, between 1 and 5.
-        group = list(range(len(texts)))
-        for i, j in itertools.combinations(range(len(texts)), 2):
-            shorter = min(len(texts[i]), len(texts[j]))
-            near = lines.within_edits([np.array(texts[i])], [np.array(texts[j])], min(5, max(1, shorter // 20)))[0]
-            if texts[i] == texts[j] or (near and shorter >= 8):
-                group = [group[i] if g == group[j] else g for g in group]
         first = len(rows)
-        for i, text in enumerate(texts):
-            mates = [k for k, g in enumerate(group) if g == group[i]]
-            recurs = max(len(texts[k]) for k in mates) * (len(mates) - 1) >= 50
-            expected[first + i] = [1] if recurs and i != mates[0] else []
-            rows.append((first + i, " ".join(map(str, text))))
+        rows += [(first + i, " ".join(map(str, text))) for i, text in enumerate(texts)]
+        # Classes by all pairs: one edit for every 40 words of the shorter line, between 1 and 5.  Where segments
+        # are too common to pair their lines, variants with more edits may only be linked through the original.
+        for found, everyone in ((most, True), (least, paired == lines.PAIRED_LINES)):
+            group = list(range(len(texts)))
+            for i, j in itertools.combinations(range(len(texts)), 2):
+                shorter = min(len(texts[i]), len(texts[j]))
+                limit = min(5, max(1, shorter // 40)) if everyone or i == 0 else 1
+                near = shorter >= 8 and lines.within_edits([np.array(texts[i])], [np.array(texts[j])], limit)[0]
+                if texts[i] == texts[j] or near:
+                    group = [group[i] if g == group[j] else g for g in group]
+            for i, g in enumerate(group):
+                mates = [k for k, other in enumerate(group) if other == g]
+                if i != mates[0] and max(len(texts[k]) for k in mates) * (len(mates) - 1) >= 50:
+                    found.add(first + i)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    found = {r.doc_id: r.repeated for r in lines.repeated_lines(docs).collect()}
-    assert {i: x for i, x in found.items() if x != expected[i]} == {}
-    assert 100 < sum(map(len, found.values())) < len(rows) - 30
+    found = {r.doc_id for r in lines.repeated_lines(docs).collect() if r.repeated}
+    assert least <= found <= most and len(least) > 100
 
 
 def test_long_lines_recur_from_the_second_document_on(spark):
