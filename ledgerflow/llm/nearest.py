@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.sampling import slot, within_sample
 from ledgerflow.session import materialize, scratch_path
 
 FIT_ROWS = 20_000
@@ -136,18 +137,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10,
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``queries`` holds the vec_ids to search for.
     Returns query_id, rank (from 1; ties go to the smaller id), vec_id and score, the distance.
-    Unusable vectors (see :func:`usable_vectors`) neither search nor are found.
+    Unusable vectors (see :func:`usable_vectors`) neither search nor are found.  Repeated rows count
+    once.  A vec_id with several vectors is several candidates and searches with each of them.
     """
     spark = vectors.sparkSession
     folder = scratch_path(spark, "nearest")
     rows = usable_vectors(vectors)
-    smallest = F.row_number().over(Window.partitionBy(*KEY).orderBy("vec_id"))
+    smallest = F.dense_rank().over(Window.partitionBy(*KEY).orderBy("vec_id"))
     entries = rows.withColumn("n", smallest).where(F.col("n") <= count + 1).groupBy(*KEY)
-    entries = entries.agg(F.any_value("vector").alias("vector"), F.sort_array(F.collect_list("vec_id")).alias("ids"))
+    entries = entries.agg(F.any_value("vector").alias("vector"), F.sort_array(F.collect_set("vec_id")).alias("ids"))
     entries = materialize(entries, f"{folder}/entries")
 
     total = entries.count()
-    sample = entries.orderBy(*KEY).limit(FIT_ROWS).select("vector").toArrow()["vector"].combine_chunks()
+    sample = entries.where(within_sample(total, FIT_ROWS, *KEY)).orderBy(slot(*KEY), *KEY).limit(FIT_ROWS).select("vector").toArrow()["vector"].combine_chunks()
     sample = _matrix(sample) if len(sample) else np.zeros((1, 1))
     centres = fit_centres(sample, min(MOST_LISTS, int(np.sqrt(total)) // 2, len(sample) // 16))
     visits = needed_visits(sample, centres, count, recall)
@@ -169,7 +171,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10,
     blocks = stored.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("n_blocks"))
     stored = stored.join(blocks, "list").withColumn("block", F.pmod(F.col("key_a"), "n_blocks").cast("int"))
 
-    asked = rows.join(queries.select("vec_id").distinct(), "vec_id").select(F.col("vec_id").alias("query_id"), *KEY)
+    asked = rows.join(queries.select("vec_id").distinct(), "vec_id").select(F.col("vec_id").alias("query_id"), *KEY).distinct()
     searched = entries.join(asked.select(*KEY).distinct(), KEY).mapInArrow(assign(visits), kinds)
     searched = searched.withColumn("list", F.explode("lists")).join(blocks, "list")
     searched = searched.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.sampling import slot, within_sample
 from ledgerflow.llm.spans import count_per_text, mix, span_hashes, text_blocks, word_windows
 from ledgerflow.session import materialize, scratch_path
 
@@ -88,17 +89,15 @@ def rule_statistics(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(measure, schema)
 
 
-def features(stats: dict[str, np.ndarray]) -> np.ndarray:
-    """What the forest splits on: symbols per word, and how far the mean word length lies outside 4 to 6.5.
+def rates(stats: dict[str, np.ndarray]) -> np.ndarray:
+    """The rule statistics as rates, so that long documents are not odd for their length.
 
-    Rates keep long documents from being odd for their length, and the word length is
-    drawn towards 5 by 50 imagined words, so that short ones are not odd for a few long
-    words.  Repetition stays with the fixed rule: many good documents hold one repeated
-    line, which would isolate them as fast as junk.
+    Symbols per word (logarithm), word length, and repeated lines and words per word.  The word length is
+    drawn towards 5 by 50 imagined words, so that short documents are not odd for a few long words.
     """
     words = np.maximum(stats["n_words"], 1)
-    length = (stats["word_chars"] + 5 * 50) / (words + 50)
-    return np.column_stack([np.log1p(1000 * stats["n_symbols"] / words), length - np.clip(length, 4, 6.5)])
+    symbols, length = np.log1p(1000 * stats["n_symbols"] / words), (stats["word_chars"] + 5 * 50) / (words + 50)
+    return np.column_stack([symbols, length, stats["n_dup_lines"] / words, stats["n_repeat_words"] / words])
 
 
 def _expected_path(n: np.ndarray | float) -> np.ndarray:
@@ -170,19 +169,35 @@ def _with_fixed_rules(stats: DataFrame) -> DataFrame:
     return stats.withColumn("base_failed", _fails_fixed_rules(F.col("n_words"), F.col("n_repeat_words")))
 
 
-def _fitted(judged: DataFrame, labels: DataFrame, fit_rows: int) -> tuple[IsolationForest, float]:
-    """The forest of the labelled documents that pass the fixed rules, and the path length below which it rejects."""
+class QualityModel:
+    """An isolation forest over how far each rate lies outside the range of the good rows, and where it rejects.
+
+    Within that range no value is odd: many good documents hold one repeated line, which would isolate
+    them as fast as junk.  The range is widened by a tenth on both sides.
+    """
+
+    def __init__(self, rows: np.ndarray, good: np.ndarray):
+        inside = rows[good] if good.any() else np.zeros((1, rows.shape[1]))
+        margin = (inside.max(axis=0) - inside.min(axis=0)) / 10
+        self.low, self.high = inside.min(axis=0) - margin, inside.max(axis=0) + margin
+        self.forest = IsolationForest(self._outside(rows))
+        self.threshold = calibrated_threshold(self.forest.path_length(self._outside(rows)), good)
+
+    def _outside(self, rows: np.ndarray) -> np.ndarray:
+        return rows - np.clip(rows, self.low, self.high)
+
+    def path_length(self, stats: dict[str, np.ndarray]) -> np.ndarray:
+        return self.forest.path_length(self._outside(rates(stats)))
+
+
+def fit_quality(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> QualityModel:
+    """The model of at most ``fit_rows`` labelled documents that pass the fixed rules."""
     usable = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    sample = (
-        judged.where(~F.col("base_failed"))
-        .join(usable, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(fit_rows)
-        .toPandas()
-    )
-    rows = features({k: sample[k].to_numpy(dtype=np.int64) for k in STATISTICS})
-    forest = IsolationForest(rows)
-    return forest, calibrated_threshold(forest.path_length(rows), sample["quality"].to_numpy() == 1)
+    total = documents.select("doc_id").join(usable, "doc_id").count()
+    chosen = documents.select("doc_id", "text").where(within_sample(total, fit_rows, "doc_id")).join(usable, "doc_id")
+    judged = _with_fixed_rules(rule_statistics(chosen.select("doc_id", "text"))).where(~F.col("base_failed"))
+    sample = judged.join(usable, "doc_id").orderBy(slot("doc_id"), "doc_id").limit(fit_rows).toPandas()
+    return QualityModel(rates({k: sample[k].to_numpy(dtype=np.int64) for k in STATISTICS}), sample["quality"].to_numpy() == 1)
 
 
 def judge_quality(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
@@ -194,15 +209,15 @@ def judge_quality(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_R
     """
     spark = documents.sparkSession
     judged = _with_fixed_rules(materialize(rule_statistics(documents), scratch_path(spark, "quality")))
-    forest, threshold = _fitted(judged, labels, fit_rows)
+    model = fit_quality(documents, labels, fit_rows)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = {k: batch.column(k).to_numpy(zero_copy_only=False) for k in STATISTICS}
-            paths = forest.path_length(features(found))
+            paths = model.path_length(found)
             passed = ~batch.column("base_failed").to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(paths, pa.float64()), pa.array(passed & (paths >= threshold))],
+                [*batch.columns, pa.array(paths, pa.float64()), pa.array(passed & (paths >= model.threshold))],
                 [*batch.schema.names, "path_length", "kept"],
             )
 
@@ -215,13 +230,13 @@ def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Each row is judged by its own text, also if it has no doc_id or shares it with others.
     """
-    forest, threshold = _fitted(_with_fixed_rules(rule_statistics(documents)), labels, FIT_ROWS)
+    model = fit_quality(documents, labels)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = _statistics(batch.column("text").cast(pa.string()))
             passed = ~_fails_fixed_rules(found["n_words"], found["n_repeat_words"])
-            yield batch.filter(pa.array(passed & (forest.path_length(features(found)) >= threshold)))
+            yield batch.filter(pa.array(passed & (model.path_length(found) >= model.threshold)))
 
     return documents.mapInArrow(keep, documents.schema)
 

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerflow.llm import archives, bpe, jaccard, lines, mixing, nearest, quality, repeats, token_files, url_lists
+from ledgerflow.llm import archives, bpe, jaccard, lines, mixing, nearest, quality, repeats, sampling, token_files, url_lists
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, keys string, size long"
@@ -252,6 +252,15 @@ def test_forest_learns_junk_from_labels(spark):
     assert kept == {i for i in range(400) if i % 10}
 
 
+def test_forest_uses_repeated_lines(spark):
+    # Invented documents: every tenth repeats a short line, too little for the fixed rule.
+    rows = [(i, "\n".join([f"line{i}x{k} of text" for k in range(30)] + ["buy now"] * (12 * (i % 10 == 0)))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 > 0)) for i in range(0, 200)], "doc_id long, quality int")
+    judged = quality.judge_quality(docs, labels).collect()
+    assert {r.doc_id for r in judged if r.kept} == {i for i in range(400) if i % 10} and not any(r.base_failed for r in judged)
+
+
 def test_each_row_is_judged_by_its_own_text(spark):
     # Invented documents: "again" repeated is junk.
     clean, junk = " ".join(f"word{k}" for k in range(40)), "again " * 40
@@ -279,6 +288,21 @@ def test_neighbours_reach_the_recall(spark):
     assert hits >= 0.9 * 300 and set(found) == set(range(0, 3000, 100))
 
 
+def test_repeated_vectors_are_found_once(spark):
+    points = np.random.default_rng(3).normal(size=(200, 8)).tolist()
+    vectors = spark.createDataFrame([(i, x) for i, x in enumerate(points)] * 2, "vec_id long, embedding array<double>")
+    once = nearest.nearest_neighbours(vectors.dropDuplicates(["vec_id"]), vectors.where("vec_id = 100")).collect()
+    twice = nearest.nearest_neighbours(vectors, vectors.where("vec_id = 100")).collect()
+    assert len(once) == 10 and sorted(once) == sorted(twice)
+
+
+@pytest.mark.parametrize("partitions", [2, 200])
+def test_samples_stay_near_their_bound(spark, partitions):
+    rows = spark.range(50_000, numPartitions=partitions)
+    assert 5000 <= rows.where(sampling.within_sample(50_000, 5000, "id")).count() <= 8000
+    assert rows.limit(300).where(sampling.within_sample(300, 5000, "id")).count() == 300
+
+
 def test_archives_round_trip(spark, run_dir):
     body = "<p>é\r\n\r\nWARC/1.1</p>" * 10
     rows = [(3, "http://www.b.org/x", body), (1, "http://a.b.org/ y\n", body), (2, None, "tiny"), (4, "http://b.org", "tiny"), (5, "u", None)]
