@@ -22,6 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.memory import release_memory
 from ledgerflow.llm.pieces import CACHE_PIECES, ID_TYPE, PieceEncoder
 from ledgerflow.llm.spans import text_blocks
 
@@ -223,6 +224,9 @@ def encode_texts(documents: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
                 packed = [pieces.pack(x or "") for x in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())], ["doc_id", "ids"])
         codec.forget()  # workers outlive their tasks, and later stages need the memory
+        pieces.clear()
+        pieces.older.clear()
+        release_memory()
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         encode, "doc_id long, ids binary"
@@ -242,6 +246,7 @@ def decode_ids(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
                     for x in part.column("ids").to_pylist()
                 ]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
+        release_memory()
 
     kinds = ", ".join(f"{name} {kind}" for name, kind in encoded.dtypes)
     return encoded.mapInArrow(decode, f"{kinds}, decoded string")

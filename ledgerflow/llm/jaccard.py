@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.groups import sorted_groups, together
 from ledgerflow.llm.membership import possible_members
+from ledgerflow.llm.memory import release_memory
 from ledgerflow.llm.spans import LOWER, TextBlock, mix, span_hashes, text_blocks, word_windows
 from ledgerflow.operators.graph import DST, SRC, component_roots
 from ledgerflow.session import materialize, scratch_path
@@ -94,6 +95,7 @@ def _summaries(documents: DataFrame, size: int) -> DataFrame:
                     ],
                     ["doc_id", "n_shingles", "low", "high", "keys"],
                 )
+        release_memory()
 
     schema = "doc_id long, n_shingles long, low long, high long, keys array<long>"
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(summarize, schema)
@@ -109,6 +111,7 @@ def _with_tokens(members: DataFrame, size: int) -> DataFrame:
                 tokens = pa.array([x.tobytes() for x in shingle_sets(block, size)], pa.binary())
                 kept = batch.slice(start, end - start).select(names)
                 yield pa.RecordBatch.from_arrays([*kept.columns, tokens], [*names, "tokens"])
+        release_memory()
 
     kinds = ", ".join(f"{name} {kind}" for name, kind in members.dtypes[:-1])
     return members.mapInArrow(tokenize, f"{kinds}, tokens binary")
@@ -240,6 +243,7 @@ def linked_groups(documents: DataFrame, size: int = 4, percent: int = 85) -> Dat
 
     member = materialize(member, f"{folder}/families")
     texts = possible_members(documents, member).join(member, "doc_id").select("doc_id", "family", "n_blocks", "block", "text")
+    texts = materialize(texts, f"{folder}/texts")  # so that no task needs Python workers for two steps
     members = materialize(_with_tokens(texts, size), f"{folder}/members").withColumn("known", F.col("doc_id"))
     split = members.where("n_blocks > 1")
     hubs = split.where(F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.col("n_blocks") * (BLOCK_DOCS // HUBS)) == 0)

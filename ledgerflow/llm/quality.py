@@ -12,12 +12,14 @@ sample: at most ``FIT_ROWS`` labelled documents, the ones with the smallest hash
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.memory import in_slices
 from ledgerflow.llm.sampling import slot, within_sample
 from ledgerflow.llm.spans import count_per_text, mix, span_hashes, text_blocks, word_windows
 from ledgerflow.session import materialize, scratch_path
@@ -78,15 +80,14 @@ def rule_statistics(documents: DataFrame) -> DataFrame:
     occur twice or more in the text.  A NULL text has all zero.
     """
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = _statistics(batch.column(1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(found[k], pa.int64()) for k in STATISTICS)], ["doc_id", *STATISTICS]
-            )
+    def measure(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        found = _statistics(batch.column(1))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), *(pa.array(found[k], pa.int64()) for k in STATISTICS)], ["doc_id", *STATISTICS]
+        )
 
     schema = "doc_id long, " + ", ".join(f"{k} long" for k in STATISTICS)
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(measure, schema)
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(partial(in_slices, measure), schema)
 
 
 def rates(stats: dict[str, np.ndarray]) -> np.ndarray:
@@ -232,13 +233,12 @@ def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     model = fit_quality(documents, labels)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = _statistics(batch.column("text").cast(pa.string()))
-            passed = ~_fails_fixed_rules(found["n_words"], found["n_repeat_words"])
-            yield batch.filter(pa.array(passed & (model.path_length(found) >= model.threshold)))
+    def keep(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        found = _statistics(batch.column("text").cast(pa.string()))
+        passed = ~_fails_fixed_rules(found["n_words"], found["n_repeat_words"])
+        yield batch.filter(pa.array(passed & (model.path_length(found) >= model.threshold)))
 
-    return documents.mapInArrow(keep, documents.schema)
+    return documents.mapInArrow(partial(in_slices, keep), documents.schema)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
