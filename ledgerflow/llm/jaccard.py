@@ -30,7 +30,7 @@ from ledgerflow.llm.membership import possible_members
 from ledgerflow.llm.memory import release_memory
 from ledgerflow.llm.spans import LOWER, TextBlock, mix, span_hashes, text_blocks, word_windows
 from ledgerflow.operators.graph import DST, SRC, component_roots
-from ledgerflow.session import materialize, scratch_path
+from ledgerflow.session import materialize, remove_own_folder, scratch_path
 
 BANDS = 40
 BAND_ROWS = 6
@@ -254,6 +254,8 @@ def linked_groups(documents: DataFrame, size: int = 4, percent: int = 85) -> Dat
         links = links.union(_links_across(split, component_roots(links), percent))
         links = materialize(links, f"{folder}/all-links")
 
+    for name in ("met", "families", "texts", "members"):  # the links are stored, so nothing reads these tables again
+        remove_own_folder(spark, f"{folder}/{name}")
     links = links.union(_same_document(sets, distinct, named))
     groups = component_roots(links).select(F.col(SRC).alias("first_id"), F.col(DST).alias("root"))
     grouped = distinct.join(groups, "first_id", "left").select(*named, F.coalesce("root", "first_id").alias("component_id"))
