@@ -3,7 +3,8 @@
 Used by the delivery diagnostics, which look at the delivered lines themselves
 (with their line numbers) rather than at the rows a CSV reader makes of them.
 The rules are those of the reader: a comma splits fields unless it lies inside
-double quotes, the quotes are then removed, and an empty field is NULL.
+double quotes, the quotes around a field are then removed, a doubled quote inside
+them is one quote, and an empty field is NULL.
 """
 
 from __future__ import annotations
@@ -38,5 +39,7 @@ def field_count(line: Column | str) -> Column:
 def field_value(fields: Column, position: int) -> Column:
     """Field ``position`` (from 1) of a split line, unquoted; NULL when missing or empty."""
     raw = F.get(fields, position - 1)
-    value = F.regexp_replace(raw, '"', "")
+    quoted = raw.rlike(r'(?s)\A".*"\z') & (F.length(raw) > 1)
+    inner = F.replace(F.substr(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    value = F.when(quoted, inner).otherwise(raw)
     return F.when(value != F.lit(""), value)

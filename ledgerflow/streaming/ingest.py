@@ -21,7 +21,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +33,7 @@ from ledgerflow.operators.clean import SQL_AMOUNT, SQL_DATE, to_silver
 from ledgerflow.operators.mart import pair_totals, top_k_pairs
 from ledgerflow.schemas import AMOUNT, COUNTERPARTY, DATE, GOLD, TOTAL, USER
 from ledgerflow.session import materialize, remove_own_folder
-from ledgerflow.sources.csv_ledger import SQL_LINE_FIELDS, read_ledger_csv_stream
+from ledgerflow.sources.csv_ledger import SQL_LINE_FIELDS, read_blank_lines_stream, read_ledger_csv_stream
 from ledgerflow.sources.stores import ParquetStore, path_exists
 
 _BUCKETED_PAIRS = StructType(GOLD.fields + [StructField("bucket", IntegerType())])
@@ -77,6 +76,7 @@ def start_bronze_stream(
     sees only committed batches.
     """
     rows = read_ledger_csv_stream(spark, landing, max_files_per_trigger)
+    rows = rows.union(read_blank_lines_stream(spark, landing, max_files_per_trigger))
     writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return _start(writer.option("path", bronze_path), available_now, processing_time)
 
@@ -138,12 +138,14 @@ def start_gold_stream(
     """
     pairs = pair_totals(to_silver(bronze_stream, date_pattern))
     pairs_path, gold_path = f"{store.root}/stream_pairs", f"{store.root}/stream_gold"
-    query_key = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Work of this batch lives under a name fixed by the batch id: a replay
         # after a failure during the bucket replacement finds the merged buckets
-        # staged there and does not read the half-replaced table.
+        # staged there and does not read the half-replaced table.  The query's id
+        # lives in its checkpoint, so a stream that starts over with a new one at
+        # the same path never finds batches of the old one.
+        query_key = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         work = f"{store.root}/_stream_batches/{query_key}/batch={batch_id}"
         attempt = uuid.uuid4().hex[:8]
         # Every attempt reads the whole micro-batch: that is what commits the

@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.csv_lines import field_value, split_fields
 from ledgerflow.operators.clean import to_silver
 from ledgerflow.operators.mart import top_counterparty
 from ledgerflow.operators.profile import contract_report
@@ -17,6 +18,7 @@ from ledgerflow.plans import refresh
 from ledgerflow.schemas import GOLD, LEDGER_HEADER, SILVER
 from ledgerflow.sources.csv_ledger import read_ledger_csv
 from ledgerflow.sources.stores import JdbcStore, ParquetStore
+from ledgerflow.streaming.ingest import start_bronze_stream
 
 
 def _write(folder: str, name: str, lines: list[str]) -> str:
@@ -286,3 +288,23 @@ def test_jdbc_read_by_predicates_covers_every_row_once(spark, small_dir):
     back = store.read(spark, "silver", schema=SILVER)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, silver.collect()), key=str)
+
+
+def test_lines_of_blanks_are_rows_in_files_and_streams(spark, run_dir):
+    landing = os.path.join(run_dir, "landing")
+    os.makedirs(landing)
+    _write(landing, "blanks.csv", [LEDGER_HEADER, "  ", "", "a,b,c,outgoing,1/1/2021,1", "\t", "  "])
+    expected = sorted([("  ", *[None] * 5), ("  ", *[None] * 5), ("\t", *[None] * 5), ("a", "b", "c", "outgoing", "1/1/2021", "1")], key=str)
+    assert sorted(map(tuple, read_ledger_csv(spark, landing).collect()), key=str) == expected
+    bronze = os.path.join(run_dir, "bronze")
+    start_bronze_stream(spark, landing, bronze, os.path.join(run_dir, "checkpoint")).awaitTermination()
+    assert sorted(map(tuple, spark.read.parquet(bronze).collect()), key=str) == expected
+
+
+def test_line_fields_follow_the_reader_in_quotes(spark, run_dir):
+    lines = ['"say ""hi""",b,"x,y","",1/1/2021,1', 'a,"b",c d,outgoing,1/1/2021,2']
+    _write(run_dir, "quotes.csv", [LEDGER_HEADER, *lines])
+    read = {tuple(r) for r in read_ledger_csv(spark, os.path.join(run_dir, "quotes.csv")).collect()}
+    fields = split_fields("line")
+    split = spark.createDataFrame([(x,) for x in lines], "line string").select(*[field_value(fields, i + 1).alias(f"f{i}") for i in range(6)])
+    assert {tuple(r) for r in split.collect()} == read

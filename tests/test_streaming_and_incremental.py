@@ -260,6 +260,7 @@ def test_gold_stream_replay_after_a_crash_mid_replacement(spark, run_dir, monkey
         shutil.copy2(os.path.join(source, name), inbox)
     with pytest.raises(Exception):
         start()
+    assert os.listdir(os.path.join(store.root, "_stream_batches")) != ["None"]
     monkeypatch.setattr(ingest, "_replace_buckets", real)
     start()
     batch = top_counterparty(to_silver(read_ledger_csv(spark, source)))
