@@ -188,10 +188,19 @@ def merged_index(runs: DataFrame) -> DataFrame:
     return ranged.mapInArrow(merge, INDEX_SCHEMA)
 
 
+def drawn_time(page_id: Column | str) -> Column:
+    """A capture time in 2024 drawn from the page's id, in ISO form, for pages that carry none."""
+    second = F.timestamp_seconds(F.lit(1_704_067_200) + F.pmod(F.xxhash64(page_id), F.lit(366 * 86_400)))
+    return F.date_format(F.to_utc_timestamp(second, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+
+
 def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages, read the archives back and list every capture through the merged index."""
+    """Archive all pages, read the archives back and list every capture through the merged index.
+
+    The pages table has no capture times, so they are drawn from the page ids.
+    """
     folder = scratch_path(spark, "archives")
-    write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), f"{folder}/warc")
+    write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), f"{folder}/warc", drawn_time("page_id"))
     return merged_index(materialize(capture_runs(spark, f"{folder}/warc"), f"{folder}/runs")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at"
     )

@@ -22,7 +22,7 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     a NULL or an unknown action are ignored.
     """
     known = changes.where(F.col("action").isin("add", "remove") & F.col("entry").isNotNull() & F.col("changed_on").isNotNull())
-    daily = known.groupBy(F.lower(F.trim("entry")).alias("entry"), F.col("changed_on").cast("date").alias("valid_from"))
+    daily = known.groupBy(F.regexp_replace(F.lower(F.trim("entry")), "/+$", "").alias("entry"), F.col("changed_on").cast("date").alias("valid_from"))
     daily = daily.agg(F.max("action").alias("action"))  # "remove" sorts after "add"
     by_day = Window.partitionBy("entry").orderBy("valid_from")
     turns = daily.withColumn("before", F.lag("action", 1, "remove").over(by_day)).where(F.col("action") != F.col("before"))
@@ -34,13 +34,16 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
 
 
 def matching_entries(url: Column) -> Column:
-    """All entries that would cover a URL: its host, every parent domain, and host with path."""
+    """All entries that would cover a URL: its host, every parent domain, and the host with its path or any folder above it."""
     bare = F.regexp_replace(F.lower(F.trim(url)), r"^[a-z][a-z0-9+.-]*://", "")
-    host = F.regexp_replace(F.regexp_extract(bare, r"^[^/?#]*", 0), r"^.*@|:\d*$", "")
+    authority = F.regexp_extract(bare, r"^[^/?#]*", 0)
+    host = F.regexp_replace(authority, r"^.*@|:\d*$", "")
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    path = F.regexp_replace(F.regexp_extract(bare, r"^[^?#]*", 0), "/+$", "")
-    return F.array_distinct(F.array_append(domains, path))
+    path = F.regexp_extract(F.substr(bare, F.length(authority) + 1), r"^[^?#]*", 0)
+    steps = F.filter(F.split(path, "/+"), lambda step: step != "")
+    folders = F.transform(steps, lambda _, i: F.concat_ws("/", host, F.slice(steps, 1, i + 1)))
+    return F.array_distinct(F.concat(domains, folders))
 
 
 def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
@@ -54,9 +57,10 @@ def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     own = captures.select(F.col("url").alias("_url"), F.col("fetched_on").cast("date").alias("_day"))
     visits = own.where(F.col("_url").isNotNull() & F.col("_day").isNotNull()).distinct()
     visits = visits.withColumn("entry", F.explode(matching_entries(F.col("_url"))))
-    visits = visits.join(intervals.select("entry").distinct(), "entry", "left_semi")
 
+    # Pairs are folded first, dealt by both columns: by entry alone, all visits of a common one would meet in one task.
     asked = visits.select("entry", F.col("_day").alias("day")).distinct()
+    asked = asked.join(intervals.select("entry").distinct(), "entry", "left_semi")
     span = F.struct("valid_from", "valid_until")
     line = intervals.select("entry", F.col("valid_from").alias("day"), F.lit(0).alias("asks"), span.alias("span"))
     line = line.union(asked.select("entry", "day", F.lit(1), F.lit(None).cast(line.schema["span"].dataType)))

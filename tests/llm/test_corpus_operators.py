@@ -316,6 +316,17 @@ def test_archives_round_trip(spark, run_dir):
         assert found[i] == (len(data), hashlib.sha256(data).hexdigest(), *kind)
 
 
+def test_captures_of_a_url_are_in_order_of_time(spark, run_dir):
+    draw = random.Random(5)
+    rows = [(i, f"http://site{i % 3}.org/", f"text {i}", f"2024-{draw.randint(1, 12):02}-11T00:00:00Z") for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, at string").repartition(4)
+    archives.write_archives(pages, f"{run_dir}/warc", F.col("at"))
+    merged = archives.merged_index(archives.capture_runs(spark, f"{run_dir}/warc")).collect()
+    assert [(r.url, r.captured_at, r.page_id) for r in merged] == sorted((url, at, i) for i, url, _, at in rows)
+    drawn = spark.range(500).select(archives.drawn_time("id").alias("t")).distinct().collect()
+    assert len(drawn) > 490 and all(len(r.t) == 20 and r.t.startswith("2024-") for r in drawn)
+
+
 def test_loser_tree_merges_runs():
     draw = random.Random(1)
     for count in range(8):
@@ -333,6 +344,35 @@ def test_url_lists_hold_from_listing_to_removal(spark):
     assert all(r.blocked_by == r.expected and r.blocked == (r.expected is not None) for r in found)
 
 
+def test_url_lists_equal_a_day_by_day_check(spark):
+    draw = random.Random(7)
+    entries = ["a.org", "x.a.org", "a.org/p", "x.a.org/p/q/", "b.net", "b.net/p"]
+    changes = [(draw.choice(entries), draw.choice(["add", "remove"]), f"2024-01-{draw.randint(1, 28):02}") for _ in range(40)]
+    urls = [f"https://{host}{path}" for host in ("a.org", "x.a.org:8080", "b.net", "ab.net") for path in ("", "/", "/p", "/p/q/r?s=/t", "/pq", "//p#q")]
+    asked = [(url, f"2024-01-{day:02}") for url in urls for day in range(1, 31)] * 2
+    found = url_lists.filter_captures(
+        spark.createDataFrame(asked, "url string, fetched_on string"), spark.createDataFrame(changes, "entry string, action string, changed_on string")
+    )
+
+    def covers(entry, url):
+        host, _, path = url.removeprefix("https://").partition("/")
+        host, steps = host.split(":")[0], [x for x in re.split("[?#]", path)[0].split("/") if x]
+        name, *wanted = [x for x in entry.split("/") if x]
+        return steps[: len(wanted)] == wanted and host == name if wanted else host == name or host.endswith("." + name)
+
+    def expected(url, day):
+        held = []
+        for entry in entries:
+            past = [(at, action) for name, action, at in changes if name == entry and at <= day]
+            if past and max(past)[1] == "add" and covers(entry, url):
+                held.append(entry.rstrip("/"))
+        return max(held, key=lambda x: (len(x), x), default=None)
+
+    rows = found.collect()
+    assert len(rows) == len(asked) and len({r.blocked_by for r in rows}) > 4
+    assert all(r.blocked_by == expected(r.url, r.fetched_on) for r in rows)
+
+
 def test_empty_tables_give_empty_results(spark, nothing, run_dir):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
