@@ -8,11 +8,14 @@ inside the session's checkpoint folder and return the stored rows read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.functions.parsing import utc_day
 from ledgerflow.operators import (
-    activity, clean, deliveries, drift, graph, history, mart, overlap, payments, profile, sketches, unusual,
+    activity, clean, deliveries, drift, graph, history, mart, overlap, payments, profile, sketches, tracing,
+    unusual,
 )
 from ledgerflow.plans import refresh, retraction, verified
 from ledgerflow.schemas import BRONZE, SILVER
@@ -307,6 +310,16 @@ def transfer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.transfer_rings(_silver(spark, data_dir))
 
 
+def source_of_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: which day's receipts paid for which day's payments."""
+    return tracing.source_of_funds(_silver(spark, data_dir))
+
+
+def money_trail(spark: SparkSession, data_dir: str, start_id: str = "u1", start_date: dt.date | None = None) -> DataFrame:
+    """Every party that money of ``start_id`` can have reached, since when and through whom."""
+    return tracing.money_trail(_silver(spark, data_dir), start_id, start_date)
+
+
 def counterparty_overlap(spark: SparkSession, data_dir: str, min_shared: int = 3, min_overlap: float = 0.5) -> DataFrame:
     """Pairs of users who share many of their counterparties."""
     return overlap.counterparty_overlap(tables.transfers(spark, data_dir), min_shared, min_overlap)
