@@ -17,7 +17,7 @@ from ledgerflow.operators import (
     activity, clean, deliveries, drift, graph, history, mart, overlap, payments, profile, sketches, tracing,
     unusual,
 )
-from ledgerflow.plans import refresh, retraction, verified
+from ledgerflow.plans import parties, refresh, retraction, verified
 from ledgerflow.schemas import BRONZE, SILVER
 from ledgerflow.session import scratch_path
 from ledgerflow.sources import tables
@@ -310,6 +310,11 @@ def transfer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.transfer_rings(_silver(spark, data_dir))
 
 
+def unify_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The party of every id; silver and gold are stored with one id for each party."""
+    return parties.unify_parties(spark, tables.transfers(spark, data_dir), ParquetStore(scratch_path(spark, "parties")))
+
+
 def source_of_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: which day's receipts paid for which day's payments."""
     return tracing.source_of_funds(_silver(spark, data_dir))
