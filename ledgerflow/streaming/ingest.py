@@ -152,6 +152,9 @@ def start_gold_stream(
         # streaming state of this batch.
         changed_path = f"{work}/changed-{attempt}"
         changed = materialize(batch.withColumn("bucket", user_bucket(buckets)), changed_path)
+        # A micro-batch's own session runs without adaptive execution, which would leave a file
+        # for every task and bucket; the stored rows are read by the caller's session instead.
+        changed = spark.read.schema(changed.schema).parquet(changed_path)
         staged = _committed_stage(spark, work)
         made_here = staged is None
         if made_here:

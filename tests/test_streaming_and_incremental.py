@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 from decimal import Decimal
 import shutil
@@ -15,6 +16,7 @@ from ledgerflow.operators.clean import to_silver
 from ledgerflow.operators.mart import pair_totals, top_counterparty
 from ledgerflow.plans import incremental
 from ledgerflow.schemas import BRONZE, LEDGER_HEADER
+from ledgerflow.sources import tables
 from ledgerflow.sources.csv_ledger import read_ledger_csv
 from ledgerflow.sources.stores import ParquetStore
 from ledgerflow.streaming import ingest
@@ -175,7 +177,6 @@ def test_incremental_restart_ignores_a_merge_that_stopped_before_gold(spark, run
 
 
 def test_stream_table_reads_file_and_folder_layouts(spark, small_dir, run_dir):
-    from ledgerflow.sources import tables
 
     folder_layout = os.path.join(run_dir, "data")
     spark.read.parquet(f"{small_dir}/transfers.parquet").repartition(3).write.parquet(f"{folder_layout}/transfers.parquet")
@@ -271,3 +272,17 @@ def test_incremental_with_no_deliveries_gives_empty_gold(spark, run_dir):
     manifest = _manifest(spark).where("false")
     gold = incremental.incremental_gold_upsert(spark, manifest, lambda n: n, ParquetStore(os.path.join(run_dir, "s")))
     assert gold.count() == 0 and gold.columns == ["user_id", "counterparty_id", "total_amount"]
+
+
+def test_gold_stream_takes_small_files_together_and_writes_few(spark, run_dir):
+    rows = [(f"u{i}", f"u{i}a1", f"u{i % 7}", "outgoing", "1/3/2024", str(i)) for i in range(60)]
+    transfers = spark.createDataFrame(rows, BRONZE)
+    transfers.repartition(6).write.parquet(os.path.join(run_dir, "transfers.parquet"))
+    store = ParquetStore(os.path.join(run_dir, "store"))
+    query = ingest.start_gold_stream(spark, tables.stream_table(spark, run_dir, "transfers", BRONZE), store, os.path.join(run_dir, "ckpt"), buckets=4)
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
+    for table in ("stream_pairs", "stream_gold"):
+        for folder in glob.glob(os.path.join(run_dir, "store", table, "bucket=*")):
+            assert len(glob.glob(os.path.join(folder, "*.parquet"))) == 1
+    assert _gold_set(ingest.read_stream_gold(spark, store)) == _gold_set(top_counterparty(to_silver(transfers)))
