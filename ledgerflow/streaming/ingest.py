@@ -226,12 +226,15 @@ def start_daily_volume_stream(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     closed_path: str | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Stream the files landing in ``landing`` into per-day volumes, counting late lines within the bound.
 
     Each file is matched to its manifest row by name (a stream-static join) to
     learn when it arrived.  Every micro-batch appends the days it changed,
     tagged with the batch id; ``read_daily_volume`` keeps each day's newest row.
+    Many small files are best taken by ``max_bytes_per_trigger``, since every
+    micro-batch has a fixed cost.
 
     The manifest is listed when the query starts, and a file is matched to it
     when the file is taken.  A file whose delivery is not yet in the manifest
@@ -244,7 +247,7 @@ def start_daily_volume_stream(
     micro-batch then appends each newly closed day there, once
     (``read_closed_days``).
     """
-    rows = read_ledger_csv_stream(spark, landing, max_files_per_trigger).withColumn(
+    rows = read_ledger_csv_stream(spark, landing, max_files_per_trigger, max_bytes_per_trigger).withColumn(
         "file_name", F.col("_metadata.file_name")
     )
     manifest = deliveries.select("file_name", "arrived_at")

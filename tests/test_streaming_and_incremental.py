@@ -286,3 +286,12 @@ def test_gold_stream_takes_small_files_together_and_writes_few(spark, run_dir):
         for folder in glob.glob(os.path.join(run_dir, "store", table, "bucket=*")):
             assert len(glob.glob(os.path.join(folder, "*.parquet"))) == 1
     assert _gold_set(ingest.read_stream_gold(spark, store)) == _gold_set(top_counterparty(to_silver(transfers)))
+
+
+def test_daily_volume_stream_takes_small_files_together(spark, run_dir):
+    updates, ckpt = (os.path.join(run_dir, p) for p in ("updates", "ckpt"))
+    query = ingest.start_daily_volume_stream(spark, _land(run_dir), _manifest(spark), updates, ckpt, max_bytes_per_trigger=1 << 20)
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
+    volume = {r.date.isoformat(): r.n_transfers for r in ingest.read_daily_volume(spark, updates).collect()}
+    assert volume == {"2024-03-01": 2, "2024-03-02": 1, "2024-03-04": 1, "2024-03-08": 1}
