@@ -9,9 +9,11 @@ verified with a banded, bit-parallel edit distance.
 Some segments stand in very many lines.  There the pairs are never listed.  Two lines are within one
 edit exactly if they agree once a word is struck from one or both, so each such line is grouped under
 its struck forms instead: first without whole blocks of words, then, where another line agrees, without
-single words of the block.  With more edits than one, such a line links only with the commonest line of
-a segment they share: variants count by how near they are to the text they vary.  Linked lines form
-classes.  A class is boilerplate if it repeats enough words: its length times the documents after the first.
+single words of the block.  With more edits than one, such a line is first compared with the commonest
+line of a segment they share, which links most variants of a text.  Lines that are still apart meet by
+classes of words: k edits change the words of at most 2 k classes, so of 2 k + 1 one is left as it was.
+Linked lines form classes.  A class is boilerplate if it repeats enough words: its length times the
+documents after the first.
 """
 
 from __future__ import annotations
@@ -44,6 +46,8 @@ PAIRED_LINES = 16
 BLOCKS = 8
 #: Lines whose forms are sent on together.
 FORMED_LINES = 1024
+#: Lines of a group that are paired with the rest of it in one portion.
+PORTION_LINES = 1000
 VERIFIED_PAIRS = 4096
 COMPARED_PAIRS = 256
 
@@ -298,6 +302,73 @@ def _struck_links(lines: DataFrame, folder: str) -> DataFrame:
     return met.select(F.greatest("line", "centre").alias(SRC), F.least("line", "centre").alias(DST)).distinct()
 
 
+def word_class_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a line by classes of its words, and the edit limit each one is for.
+
+    An edit takes a word from one class and adds one to another at most, so lines within k edits have
+    the same words in the same order in one of 2 k + 1 classes.  The shorter line decides the limit, so
+    a line also has keys for the limit of lines a few words shorter.
+    """
+    keys, limits = [], []
+    for limit in np.unique(allowed_edits(len(words) - np.arange(MOST_EDITS + 1))):
+        if limit > 1:
+            classes = (mix(words) % np.uint64(2 * limit + 1)).astype(np.int64)
+            order = np.argsort(classes, kind="stable")
+            bounds = np.searchsorted(classes[order], np.arange(2 * limit + 2))
+            hashes = _run_hash(_running(words[order]), bounds[:-1], bounds[1:])
+            keys.append(mix(mix(hashes) + np.arange(2 * limit + 1).astype(np.uint64) + np.uint64(limit << 8)))
+            limits.append(np.full(2 * limit + 1, limit, dtype=np.int32))
+    return np.concatenate(keys), np.concatenate(limits)
+
+
+def _links_apart(lines: DataFrame, roots: DataFrame, folder: str) -> DataFrame:
+    """Links among long lines (line, words) that ``roots`` (src, dst), the classes found so far, do not join yet.
+
+    In a group of lines that share a key, the largest class stays as it is; all others are compared with the
+    whole group, in portions of bounded size.  Each line has a sketch of 64 bits, which tell whether the number of its
+    words with a certain hash is odd.  An edit changes two of them at most, so most pairs end there.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches, FORMED_LINES):
+            found, sketches = [], []
+            for words in batch.column(1):
+                hashes = words.values.to_numpy().view(np.uint64)
+                found.append(word_class_keys(hashes))
+                sketches.append(np.bitwise_xor.reduce(np.uint64(1) << (mix(hashes) >> np.uint64(58))))
+            counts = [len(keys) for keys, _ in found]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.repeat(batch.column(0).to_numpy(), counts)),
+                    pa.array(np.concatenate([keys for keys, _ in found]).view(np.int64)),
+                    pa.array(np.concatenate([limits for _, limits in found])),
+                    pa.array(np.repeat(np.array(sketches, dtype=np.uint64), counts).view(np.int64)),
+                ],
+                ["line", "key", "edits", "sketch"],
+            )
+
+    keyed = materialize(lines.select("line", "words").mapInArrow(read, "line long, key long, edits int, sketch long"), f"{folder}/keyed")
+    keyed = keyed.join(roots.select(F.col(SRC).alias("line"), F.col(DST).alias("root")), "line", "left")
+    keyed = keyed.withColumn("root", F.coalesce("root", "line"))
+    sizes = keyed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
+    groups = sizes.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("main"), (F.sum("n") - F.max("n")).alias("n_others"))
+    portions = F.ceil(F.col("n_others") / PORTION_LINES).cast("int")
+    groups = groups.where("n_others > 0").select("key", "main", portions.alias("portions"))
+    apart = materialize(keyed.join(groups, "key"), f"{folder}/apart")
+    others = apart.where("root != main").withColumn("portion", F.pmod(F.xxhash64("line"), "portions").cast("int"))
+    everyone = apart.withColumn("portion", F.explode(F.sequence(F.lit(0), F.col("portions") - 1)))
+    met = everyone.alias("a").join(others.alias("b"), ["key", "portion"])
+    met = met.where("a.root != b.root and bit_count(a.sketch ^ b.sketch) <= 2 * a.edits")
+    pairs = met.select(F.greatest("a.line", "b.line").alias(SRC), F.least("a.line", "b.line").alias(DST)).distinct()
+    return _verified(_with_words(materialize(pairs, f"{folder}/pairs-apart"), lines))
+
+
+def _with_words(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Pairs of lines with the words of both."""
+    pairs = pairs.join(words.select(F.col("line").alias(SRC), F.col("words").alias("words_a")), SRC)
+    return pairs.join(words.select(F.col("line").alias(DST), F.col("words").alias("words_b")), DST)
+
+
 def line_links(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     """Links between distinct lines (line, ``at``: one occurrence, segments, ``n``: occurrences), as graph edges."""
     folder = scratch_path(documents.sparkSession, "line-links")
@@ -316,11 +387,14 @@ def line_links(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     pairs = own.join(few.select("segment", F.col("line").alias("b")), "segment").select("a", "b")
     pairs = pairs.union(variants).where("a != b")
     pairs = pairs.select(F.greatest("a", "b").alias(SRC), F.least("a", "b").alias(DST)).distinct()
-    pairs = pairs.join(words.select(F.col("line").alias(SRC), F.col("words").alias("words_a")), SRC)
-    pairs = pairs.join(words.select(F.col("line").alias(DST), F.col("words").alias("words_b")), DST)
-    near = materialize(_verified(pairs), f"{folder}/near")
-    struck = _struck_links(materialize(words.join(many.select("line").distinct(), "line"), f"{folder}/many"), folder)
-    links = materialize(near.union(struck).distinct(), scratch_path(documents.sparkSession, "line-links-found"))
+    near = materialize(_verified(_with_words(pairs, words)), f"{folder}/near")
+    crowded = materialize(words.join(many.select("line").distinct(), "line"), f"{folder}/many")
+    links = near.union(_struck_links(crowded, folder)).distinct()
+    crowded = crowded.where(F.size("words") >= 2 * WORDS_PER_EDIT)
+    if not crowded.isEmpty():
+        roots = component_roots(materialize(links, f"{folder}/linked"))
+        links = roots.union(_links_apart(crowded, roots, folder))
+    links = materialize(links, scratch_path(documents.sparkSession, "line-links-found"))
     remove_own_folder(documents.sparkSession, folder)  # the links are stored, so nothing reads these tables again
     return links
 

@@ -169,7 +169,7 @@ def test_recurring_lines(spark, monkeypatch, paired):
 @pytest.mark.parametrize("paired", [lines.PAIRED_LINES, 4])
 def test_changed_words_in_lines_of_any_length(spark, monkeypatch, paired):
     monkeypatch.setattr(lines, "PAIRED_LINES", paired)  # with 4, most segments stand in too many lines to pair them
-    draw, rows, least, most = random.Random(6), [], set(), set()
+    draw, rows, expected = random.Random(6), [], set()
     for n_words in (8, 19, 39, 40, 61, 80, 99, 100, 150, 200):
         base = [n_words * 1000 + k for k in range(n_words)]
         texts = [base] * 9
@@ -180,23 +180,34 @@ def test_changed_words_in_lines_of_any_length(spark, monkeypatch, paired):
             texts.append(changed)
         first = len(rows)
         rows += [(first + i, " ".join(map(str, text))) for i, text in enumerate(texts)]
-        # Classes by all pairs: one edit for every 40 words of the shorter line, between 1 and 5.  Where segments
-        # are too common to pair their lines, variants with more edits may only be linked through the original.
-        for found, everyone in ((most, True), (least, paired == lines.PAIRED_LINES)):
-            group = list(range(len(texts)))
-            for i, j in itertools.combinations(range(len(texts)), 2):
-                shorter = min(len(texts[i]), len(texts[j]))
-                limit = min(5, max(1, shorter // 40)) if everyone or i == 0 else 1
-                near = shorter >= 8 and lines.within_edits([np.array(texts[i])], [np.array(texts[j])], limit)[0]
-                if texts[i] == texts[j] or near:
-                    group = [group[i] if g == group[j] else g for g in group]
-            for i, g in enumerate(group):
-                mates = [k for k, other in enumerate(group) if other == g]
-                if i != mates[0] and max(len(texts[k]) for k in mates) * (len(mates) - 1) >= 50:
-                    found.add(first + i)
+        # Classes by all pairs: one edit for every 40 words of the shorter line, between 1 and 5.
+        group = list(range(len(texts)))
+        for i, j in itertools.combinations(range(len(texts)), 2):
+            shorter = min(len(texts[i]), len(texts[j]))
+            limit = min(5, max(1, shorter // 40))
+            near = shorter >= 8 and lines.within_edits([np.array(texts[i])], [np.array(texts[j])], limit)[0]
+            if texts[i] == texts[j] or near:
+                group = [group[i] if g == group[j] else g for g in group]
+        for i, g in enumerate(group):
+            mates = [k for k, other in enumerate(group) if other == g]
+            if i != mates[0] and max(len(texts[k]) for k in mates) * (len(mates) - 1) >= 50:
+                expected.add(first + i)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     found = {r.doc_id for r in lines.repeated_lines(docs).collect() if r.repeated}
-    assert least <= found <= most and len(least) > 100
+    assert found == expected and len(expected) > 100
+
+
+def test_variants_of_a_crowded_passage_link_with_each_other(spark):
+    # Every line shares its first 60 words with 40 others; only lines 2 i and 2 i + 1 are two words apart.
+    passage = [f"shared{k}" for k in range(60)]
+    rows = []
+    for i in range(20):
+        own = [f"own{i}word{k}" for k in range(60)]
+        changed = [*own[:20], "other", *own[21:45], "another", *own[46:]]
+        rows += [(2 * i, " ".join(passage + own)), (2 * i + 1, " ".join(passage + changed))]
+    rows.append((99, rows[0][1]))  # the commonest line
+    found = {r.doc_id for r in lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.repeated}
+    assert found == {2 * i + 1 for i in range(20)} | {99}
 
 
 def test_long_lines_recur_from_the_second_document_on(spark):
