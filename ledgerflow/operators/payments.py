@@ -70,10 +70,10 @@ def transfer_rings(silver: DataFrame) -> DataFrame:
     links = materialize(ends.groupBy("party").agg(F.count(F.lit(1)).alias("n")), f"{folder}/links")
 
     for end in (PAYER, PAYEE):
-        busy = links.select(F.col("party").alias(end), F.struct("n", F.col("party").alias("id")).alias(f"{end}_busy"))
-        paid = paid.join(busy, end)
+        paid = paid.join(links.select(F.col("party").alias(end), F.col("n").alias(f"{end}_links")), end)
     paid = materialize(paid, f"{folder}/ranked")
-    from_quiet = F.col(f"{PAYER}_busy") < F.col(f"{PAYEE}_busy")
+    payer, payee = (F.struct(F.col(f"{end}_links").alias("n"), F.col(end).alias("id")) for end in (PAYER, PAYEE))
+    from_quiet = payer < payee
     gives = paid.where(from_quiet).select(F.col(PAYER).alias("x"), F.col(PAYEE).alias("y"), F.col("total").alias("xy"))
     takes = paid.where(~from_quiet).select(F.col(PAYEE).alias("x"), F.col(PAYER).alias("z"), F.col("total").alias("zx"))
     closing = paid.select(F.col(PAYER).alias("y"), F.col(PAYEE).alias("z"), F.col("total").alias("yz"))
