@@ -232,20 +232,29 @@ FROM seq GROUP BY month
 def pair_history(silver: DataFrame) -> DataFrame:
     """Per (user, counterparty) with a valid date: first and last day, active days and months, transfers, money.
 
-    Shows how long each relationship has run and whether it has gone quiet.
+    Shows how long each relationship has run and whether it has gone quiet.  A pair's transfers are summed
+    up by month first, with the active days as bits of one number, so no row is shuffled once for each
+    distinct count.
     """
-    return (
+    months = (
         silver.where(F.col(DATE).isNotNull())
-        .groupBy(USER, COUNTERPARTY)
+        .groupBy(USER, COUNTERPARTY, F.trunc(DATE, "month").alias("month"))
         .agg(
             F.min(DATE).alias("first_date"),
             F.max(DATE).alias("last_date"),
-            F.countDistinct(DATE).alias("active_days"),
-            F.countDistinct(F.trunc(DATE, "month")).alias("active_months"),
+            F.bit_or(F.call_function("shiftleft", F.lit(1), F.dayofmonth(DATE) - 1)).alias("days"),
             F.count(F.lit(1)).alias("n_transfers"),
-            _total(),
+            F.sum(AMOUNT).alias(AMOUNT),
         )
     )
+    return months.groupBy(USER, COUNTERPARTY).agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum(F.bit_count("days")).alias("active_days"),
+        F.count(F.lit(1)).alias("active_months"),
+        F.sum("n_transfers").alias("n_transfers"),
+        _total(),
+    )
 
 
 def counterparty_concentration(silver: DataFrame) -> DataFrame:

@@ -60,3 +60,7 @@ def test_balanced_ranking_has_no_window_over_a_whole_user(spark, small_dir):
     # and ordered by task; the pairs themselves are numbered by position.
     assert plan.count("Window ") + plan.count("Window(") <= 1
     assert "rangepartitioning" not in plan  # the sorted pairs were written once and are read back
+
+
+def test_pair_history_counts_days_and_months_without_copies_of_the_rows(spark, small_dir):
+    assert "Expand" not in _plan(reports.pair_history(spark, small_dir))
