@@ -130,9 +130,14 @@ def overlong_values(bronze: DataFrame, columns=LEDGER_COLUMNS, limit: int = TEXT
 
 
 def duplicate_transfers(bronze: DataFrame) -> DataFrame:
-    """Distinct bronze rows that occur at least twice, with how often (NULL equals NULL)."""
+    """Distinct bronze rows that occur at least twice, with how often (NULL equals NULL).
+
+    Few rows have copies, so counting before the shuffle would only fill the memory of the tasks that
+    scan the table; equal rows are brought together first.
+    """
     return (
-        bronze.groupBy(*LEDGER_COLUMNS)
+        bronze.repartition(*LEDGER_COLUMNS)
+        .groupBy(*LEDGER_COLUMNS)
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") >= 2)
     )

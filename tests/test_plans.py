@@ -64,3 +64,8 @@ def test_balanced_ranking_has_no_window_over_a_whole_user(spark, small_dir):
 
 def test_pair_history_counts_days_and_months_without_copies_of_the_rows(spark, small_dir):
     assert "Expand" not in _plan(reports.pair_history(spark, small_dir))
+
+
+def test_equal_transfers_are_counted_only_once_they_are_together(spark, small_dir):
+    plan = _plan(reports.duplicate_transfers(spark, small_dir))
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange") :]
