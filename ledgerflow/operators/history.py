@@ -47,12 +47,16 @@ def gold_history(arrived: DataFrame) -> DataFrame:
     the first day of the next period, NULL for the current one.  The rows valid on a day are gold as it
     was built that day.
 
-    A pair's total is fixed between two days on which rows of the pair arrive.  Each such span is cut into
-    blocks of 1, 2, 4, ... days, at most two of each length, and the best pair of every (user, block) is
-    kept, a partial aggregate.  The top of a day is then the best of the few blocks around it,
+    A pair whose total never falls stays behind its own later totals, so the best of all totals such pairs
+    have had by a day is their top of that day.  It is carried along the user's days, one row each.
+
+    The total of any other pair is fixed between two days on which rows of the pair arrive.  Each such span
+    is cut into blocks of 1, 2, 4, ... days, at most two of each length, and the best pair of every (user, block)
+    is kept, a partial aggregate.  Their top of a day is then the best of the few blocks around it,
     so neither a long history nor a user with very many counterparties is ever walked through in one task.
     """
     by_day = Window.partitionBy(USER, COUNTERPARTY).orderBy(ARRIVED_ON)
+    whole = Window.unboundedPreceding, Window.unboundedFollowing
     daily = arrived.groupBy(USER, COUNTERPARTY, ARRIVED_ON).agg(F.sum(AMOUNT).alias("added"))
     spans = daily.select(
         USER,
@@ -60,6 +64,7 @@ def gold_history(arrived: DataFrame) -> DataFrame:
         F.col(ARRIVED_ON).alias("start"),
         F.lead(ARRIVED_ON).over(by_day).alias("end"),
         F.sum("added").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(TOTAL_TYPE).alias(TOTAL),
+        F.coalesce(F.min("added").over(by_day.rowsBetween(*whole)) < 0, F.lit(False)).alias("falls"),
     )
     spans = materialize(spans, scratch_path(arrived.sparkSession, "gold-spans"))
     first, last = spans.agg(F.min("start"), F.max("start")).first()
@@ -85,20 +90,27 @@ def gold_history(arrived: DataFrame) -> DataFrame:
         F.col(TOTAL).isNull().alias("no_total"), (-F.col(TOTAL)).alias("negative"),
         F.col(COUNTERPARTY).isNull().alias("no_id"), F.col(COUNTERPARTY), F.col(TOTAL),
     )
-    blocks = spans.select(USER, best.alias("best"), day("start").alias("_start"), day("end").alias("_end"))
+    falling = spans.where("falls")
+    blocks = falling.select(USER, best.alias("best"), day("start").alias("_start"), day("end").alias("_end"))
     blocks = blocks.select(USER, "best", F.explode(F.array_compact(F.flatten(F.transform(levels, cut)))).alias("block"))
     blocks = blocks.groupBy(F.col(USER).alias("_user"), F.col("block").alias("_block")).agg(F.min("best").alias("best"))
 
     def around(level: F.Column) -> F.Column:
         return block(F.floor(day("start") / F.pow(F.lit(2), level)), level)
 
-    changes = spans.select(USER, "start").distinct().select(USER, "start", F.explode(F.transform(levels, around)).alias("block"))
+    unsteady = falling.select(F.col(USER).alias("_user")).distinct()
+    changes = spans.join(unsteady, F.col(USER).eqNullSafe(F.col("_user")), "left_semi").select(USER, "start").distinct()
+    changes = changes.select(USER, "start", F.explode(F.transform(levels, around)).alias("block"))
     met = changes.join(blocks, F.col(USER).eqNullSafe(F.col("_user")) & (F.col("block") == F.col("_block")))
-    tops = met.groupBy(USER, "start").agg(F.min("best").alias("best"))
-    tops = tops.select(USER, f"best.{COUNTERPARTY}", f"best.{TOTAL}", F.col("start").alias("valid_from"))
+    steady = spans.where(~F.col("falls")).select(USER, "start", best.alias("lasting"))
+    days = steady.unionByName(met.select(USER, "start", F.col("best").alias("passing")), allowMissingColumns=True)
+    days = days.groupBy(USER, F.col("start").alias("valid_from")).agg(F.min("lasting").alias("lasting"), F.min("passing").alias("passing"))
 
     # At most one row a day for each user.
     by_user = Window.partitionBy(USER).orderBy("valid_from")
+    so_far = F.min("lasting").over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    tops = days.select(USER, F.least(so_far, "passing").alias("best"), "valid_from")
+    tops = tops.select(USER, f"best.{COUNTERPARTY}", f"best.{TOTAL}", "valid_from")
     now, before = F.struct(COUNTERPARTY, TOTAL), F.lag(F.struct(COUNTERPARTY, TOTAL)).over(by_user)
     changed = tops.withColumn("changed", before.isNull() | ~now.eqNullSafe(before)).where("changed").drop("changed")
     return changed.withColumn("valid_to", F.lead("valid_from").over(by_user))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from ledgerflow.operators.clean import to_silver
+from ledgerflow.operators.history import ARRIVED_ON, gold_history
 from ledgerflow.operators.mart import top_counterparty, top_k_counterparties
 from ledgerflow.plans import reports
 
@@ -69,3 +72,10 @@ def test_pair_history_counts_days_and_months_without_copies_of_the_rows(spark, s
 def test_equal_transfers_are_counted_only_once_they_are_together(spark, small_dir):
     plan = _plan(reports.duplicate_transfers(spark, small_dir))
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange") :]
+
+
+def test_only_pairs_whose_total_falls_are_cut_into_blocks_of_days(spark, small_dir):
+    lines = to_silver(spark.read.parquet(f"{small_dir}/transfers.parquet")).withColumn(ARRIVED_ON, F.col("date"))
+    plan = _plan(gold_history(lines.where("date IS NOT NULL")))
+    # Of the three reads only one leaves these pairs out; the blocks and their users come from them alone.
+    assert plan.count("EqualTo(falls,true)") == 3 and plan.count("Not(EqualTo(falls,true))") == 1
