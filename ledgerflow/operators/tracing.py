@@ -50,13 +50,15 @@ def source_of_funds(silver: DataFrame) -> DataFrame:
     end on either side is a cut, and the stretch before a cut belongs to the first receipt
     and the first payment that end there or later, so one sweep finds all pairs without
     comparing any.  Transfers are summed per day before, so an account has two cuts a day at most.
+    Few of them share an account and a day, so summing before the shuffle would only fill the memory
+    of the tasks that scan the table.
     """
 
     def total(direction: str) -> Column:
         return F.sum(F.when(F.col(TYPE) == direction, F.col(AMOUNT)))
 
     moved = silver.where(F.col(DATE).isNotNull() & (F.col(AMOUNT) > 0) & F.col(TYPE).isin(INCOMING, OUTGOING))
-    days = moved.groupBy(USER, ACCOUNT, DATE).agg(total(INCOMING).alias("received"), total(OUTGOING).alias("spent"))
+    days = moved.repartition(USER, ACCOUNT, DATE).groupBy(USER, ACCOUNT, DATE).agg(total(INCOMING).alias("received"), total(OUTGOING).alias("spent"))
     so_far = Window.partitionBy(USER, ACCOUNT).orderBy(DATE).rowsBetween(Window.unboundedPreceding, 0)
     ends = days.select(
         USER, ACCOUNT, DATE,

@@ -79,3 +79,8 @@ def test_only_pairs_whose_total_falls_are_cut_into_blocks_of_days(spark, small_d
     plan = _plan(gold_history(lines.where("date IS NOT NULL")))
     # Of the three reads only one leaves these pairs out; the blocks and their users come from them alone.
     assert plan.count("EqualTo(falls,true)") == 3 and plan.count("Not(EqualTo(falls,true))") == 1
+
+
+def test_funds_are_summed_only_once_an_accounts_day_is_together(spark, small_dir):
+    plan = _plan(reports.source_of_funds(spark, small_dir))
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange") :]
