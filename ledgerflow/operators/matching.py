@@ -15,34 +15,41 @@ from ledgerflow.schemas import AMOUNT, AMOUNT_TYPE, DATE
 
 MATCHED, ONLY_SENT, ONLY_RECEIVED = "matched", "only_sent", "only_received"
 
-_PAIRED = "payer_id string, payee_id string, cents long, sent_day int, received_day int, n long"
+_PAIRED = "payer_id string, payee_id string, cents long, status string, sent_day int, received_day int, n long"
 
 
 def pair_days(rows: Iterable[tuple], max_days: int) -> Iterator[tuple]:
     """Pair transfers sent with transfers received 0 to ``max_days`` days later, oldest first.
 
-    ``rows`` are (key, day, number sent, number received), sorted by key and day. Yields (key, day sent,
-    day received, number); one of the days is None for transfers left over.  As every transfer has
-    the same number of days to arrive, no other pairing leaves fewer of them over.
+    ``rows`` are (key, day, number sent, number received), sorted by key and day, None first. Yields (key, status,
+    day sent, day received, number); one of the days is None for transfers left over.  As every transfer has
+    the same number of days to arrive, no other pairing leaves fewer of them over.  A None in the key or as
+    the day fits nothing.
     """
     key, waiting = None, deque()
     for row_key, day, sent, received in rows:
         while waiting and (row_key != key or day - waiting[0][0] > max_days):
-            yield key, waiting[0][0], None, waiting.popleft()[1]
+            yield key, ONLY_SENT, waiting[0][0], None, waiting.popleft()[1]
         key = row_key
+        if day is None or None in key:
+            if sent:
+                yield key, ONLY_SENT, day, None, sent
+            if received:
+                yield key, ONLY_RECEIVED, None, day, received
+            continue
         if sent:
             waiting.append([day, sent])
         while received and waiting:
             n = min(received, waiting[0][1])
-            yield key, waiting[0][0], day, n
+            yield key, MATCHED, waiting[0][0], day, n
             received -= n
             waiting[0][1] -= n
             if not waiting[0][1]:
                 waiting.popleft()
         if received:
-            yield key, None, day, received
+            yield key, ONLY_RECEIVED, None, day, received
     for day, n in waiting:
-        yield key, day, None, n
+        yield key, ONLY_SENT, day, None, n
 
 
 def matched_transfers(silver: DataFrame, max_days: int = 3) -> DataFrame:
@@ -55,22 +62,20 @@ def matched_transfers(silver: DataFrame, max_days: int = 3) -> DataFrame:
 
     Equal transfers of one day are counted first, so what is paired in order is at most one row a day
     for each payer, payee and amount, however many transfers they have.
+    Few are equal, so counting before the shuffle would only fill the memory of the tasks that scan the table.
     """
     key = [PAYER, PAYEE, AMOUNT]
-    days = directed_transfers(silver).groupBy(*key, DATE).agg(
+    days = directed_transfers(silver).repartition(*key, DATE).groupBy(*key, DATE).agg(
         F.count_if("sent").alias("n_sent"), F.count_if(~F.col("sent")).alias("n_received")
     )
-    complete = F.lit(True)
-    for name in (*key, DATE):
-        complete = complete & F.col(name).isNotNull()
     cents = (F.col(AMOUNT) * 100).cast("long").alias("cents")
-    in_order = days.where(complete).select(PAYER, PAYEE, cents, F.unix_date(DATE).alias("day"), "n_sent", "n_received")
+    in_order = days.select(PAYER, PAYEE, cents, F.unix_date(DATE).alias("day"), "n_sent", "n_received")
     in_order = in_order.repartition(PAYER, PAYEE, "cents").sortWithinPartitions(PAYER, PAYEE, "cents", "day")
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for b in batches for row in zip(zip(*(c.to_pylist() for c in b.columns[:3])), *(c.to_pylist() for c in b.columns[3:])))
-        kinds = [pa.string(), pa.string(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
-        names = [PAYER, PAYEE, "cents", "sent_day", "received_day", "n"]
+        kinds = [pa.string(), pa.string(), pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.int64()]
+        names = [PAYER, PAYEE, "cents", "status", "sent_day", "received_day", "n"]
         for some in batched(pair_days(rows, max_days), 10_000):
             columns = zip(*((*found[0], *found[1:]) for found in some))
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], names)
@@ -81,11 +86,7 @@ def matched_transfers(silver: DataFrame, max_days: int = 3) -> DataFrame:
         (F.col("cents").cast("decimal(20,0)") / 100).cast(AMOUNT_TYPE).alias(AMOUNT),
         F.date_from_unix_date("sent_day").alias("sent_date"),
         F.date_from_unix_date("received_day").alias("received_date"),
-        F.when(F.col("sent_day").isNull(), ONLY_RECEIVED).when(F.col("received_day").isNull(), ONLY_SENT).otherwise(MATCHED).alias("status"),
+        "status",
         "n",
     )
-    rest, none = days.where(~complete), F.lit(None).cast("date")
-    only_sent = rest.select(*key, F.col(DATE), none, F.lit(ONLY_SENT), "n_sent")
-    only_received = rest.select(*key, none, F.col(DATE), F.lit(ONLY_RECEIVED), "n_received")
-    found = paired.union(only_sent).union(only_received).where("n > 0")
-    return found.withColumn("n", F.explode(F.sequence(F.lit(1).cast("long"), "n"))).drop("n")
+    return paired.withColumn("n", F.explode(F.sequence(F.lit(1).cast("long"), "n"))).drop("n")

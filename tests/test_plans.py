@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.clean import to_silver
 from ledgerflow.operators.history import ARRIVED_ON, gold_history
 from ledgerflow.operators.mart import top_counterparty, top_k_counterparties
+from ledgerflow.operators.matching import matched_transfers
 from ledgerflow.plans import reports
 
 
@@ -84,3 +85,8 @@ def test_only_pairs_whose_total_falls_are_cut_into_blocks_of_days(spark, small_d
 def test_funds_are_summed_only_once_an_accounts_day_is_together(spark, small_dir):
     plan = _plan(reports.source_of_funds(spark, small_dir))
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange") :]
+
+
+def test_matching_reads_the_books_once(spark, small_dir):
+    plan = _plan(matched_transfers(to_silver(spark.read.parquet(f"{small_dir}/transfers.parquet"))))
+    assert plan.count("FileScan parquet") == 1
