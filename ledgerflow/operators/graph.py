@@ -8,10 +8,10 @@ not its diameter.  Hub vertices (a counterparty shared by most users) are a
 hot key in the joins; the per-vertex minimum is a partial aggregate, and the
 join back is split by adaptive skew handling.
 
-Each round's edges are written as a table in the session's checkpoint folder
-and read back, which cuts the lineage and makes a lost executor cost one
-round, not the whole job.  The previous round's table is dropped once the
-next one is written.
+The edges after each step are written as a table in the session's checkpoint
+folder and read back, as the next step reads them several times.  That also cuts
+the lineage and makes a lost executor cost one step, not the whole job.  A
+table is dropped once the next one is written.
 """
 
 from __future__ import annotations
@@ -78,18 +78,19 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def component_roots(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(vertex, smallest id of its component) for every vertex that has an edge and is not a root.
 
-    Each round is written to the checkpoint folder and read back, so the
-    lineage never spans more than one round.
+    Each step is written to the checkpoint folder and read back, so none is
+    computed more than once.
     """
     spark = edges.sparkSession
     folder = scratch_path(spark, "components")
-    current, previous = edges, None
+    previous = f"{folder}/edges"
+    current = materialize(edges, previous)
     for round_no in range(max_rounds):
-        path = f"{folder}/round-{round_no:03d}"
-        current = materialize(_small_star(_large_star(current)), path)
-        if previous:
+        for name, step in (("large", _large_star), ("small", _small_star)):
+            path = f"{folder}/round-{round_no:03d}-{name}"
+            current = materialize(step(current), path)
             remove_own_folder(spark, previous)
-        previous = path
+            previous = path
         if _is_star_forest(current):
             return current
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

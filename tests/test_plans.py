@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import graph
 from ledgerflow.operators.clean import to_silver
 from ledgerflow.operators.history import ARRIVED_ON, gold_history
 from ledgerflow.operators.mart import top_counterparty, top_k_counterparties
 from ledgerflow.operators.matching import matched_transfers
 from ledgerflow.plans import reports
+from ledgerflow.session import materialize
 
 
 def _plan(df) -> str:
@@ -90,3 +92,15 @@ def test_funds_are_summed_only_once_an_accounts_day_is_together(spark, small_dir
 def test_matching_reads_the_books_once(spark, small_dir):
     plan = _plan(matched_transfers(to_silver(spark.read.parquet(f"{small_dir}/transfers.parquet"))))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_steps_towards_components_are_stored_before_they_are_read_again(spark, small_dir, monkeypatch):
+    scans = []
+
+    def stored(df, path):
+        scans.append(_plan(df).count("FileScan parquet"))
+        return materialize(df, path)
+
+    monkeypatch.setattr(graph, "materialize", stored)
+    reports.transfer_components(spark, small_dir)
+    assert scans[0] == 1 and max(scans) <= 4
