@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.clean import SILVER_SQL
@@ -51,33 +51,44 @@ def payments(silver: DataFrame) -> DataFrame:
     return directed_transfers(silver).where(F.col(PAYER).isNotNull() & F.col(PAYEE).isNotNull()).drop("sent")
 
 
+def _bit_of(party: str) -> Column:
+    """Which of 64 bits stands for a party; several parties share one."""
+    return F.pmod(F.hash(party), F.lit(64))
+
+
 def transfer_rings(silver: DataFrame) -> DataFrame:
     """Rings of three parties: a paid b, b paid c and c paid a, each with the total of all its payments.
 
     ``a_id`` is the smallest id; the opposite direction is a ring of its own.
 
     Payments are summed per (payer, payee) first.  Each ring is then found from the one of its parties
-    that deals with the fewest others: pairs of payments are formed only there, and no
-    party has more than about the square root of all links to partners at least as busy as itself.
+    that pays the fewest others: pairs of payments are formed only there, and no
+    party has more than about the square root of all links to payees that pay at least as many as itself.
     So a hub, however large, never pairs up its own payments.
+
+    Most of these pairs are not closed by a third payment.  Each payer's payees are marked in the 64 bits of one
+    number, which shows for most open pairs that the payment is missing, before they are shuffled to look for it.
     """
     spark = silver.sparkSession
     folder = scratch_path(spark, "rings")
     paid = payments(silver).where(F.col(PAYER) != F.col(PAYEE)).groupBy(PAYER, PAYEE).agg(F.sum(AMOUNT).alias("total"))
     paid = materialize(paid, f"{folder}/paid")
-    ends = paid.select(F.col(PAYER).alias("party")).union(paid.select(PAYEE))
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), _bit_of(PAYEE))
+    payers = paid.groupBy(F.col(PAYER).alias("party")).agg(F.count(F.lit(1)).alias("n"), F.bit_or(mark).alias("payees"))
     # Stored, so that the joins below can split a hub's payments over tasks.
-    links = materialize(ends.groupBy("party").agg(F.count(F.lit(1)).alias("n")), f"{folder}/links")
+    payers = materialize(payers, f"{folder}/payers")
 
-    for end in (PAYER, PAYEE):
-        paid = paid.join(links.select(F.col("party").alias(end), F.col("n").alias(f"{end}_links")), end)
+    # Who never pays is in no ring, so these joins may drop payments.
+    paid = paid.join(payers.select(F.col("party").alias(PAYER), F.col("n").alias(f"{PAYER}_n")), PAYER)
+    paid = paid.join(payers.select(F.col("party").alias(PAYEE), F.col("n").alias(f"{PAYEE}_n"), "payees"), PAYEE)
     paid = materialize(paid, f"{folder}/ranked")
-    payer, payee = (F.struct(F.col(f"{end}_links").alias("n"), F.col(end).alias("id")) for end in (PAYER, PAYEE))
+    payer, payee = (F.struct(F.col(f"{end}_n").alias("n"), F.col(end).alias("id")) for end in (PAYER, PAYEE))
     from_quiet = payer < payee
-    gives = paid.where(from_quiet).select(F.col(PAYER).alias("x"), F.col(PAYEE).alias("y"), F.col("total").alias("xy"))
+    gives = paid.where(from_quiet).select(F.col(PAYER).alias("x"), F.col(PAYEE).alias("y"), F.col("total").alias("xy"), F.col("payees").alias("y_payees"))
     takes = paid.where(~from_quiet).select(F.col(PAYEE).alias("x"), F.col(PAYER).alias("z"), F.col("total").alias("zx"))
     closing = paid.select(F.col(PAYER).alias("y"), F.col(PAYEE).alias("z"), F.col("total").alias("yz"))
-    rings = gives.join(takes, "x").where("y != z").join(closing, ["y", "z"])
+    may_close = F.getbit("y_payees", _bit_of("z")) == 1
+    rings = gives.join(takes, "x").where("y != z").where(may_close).drop("y_payees").join(closing, ["y", "z"])
 
     # Turn every ring so that it begins with its smallest id; a row compares by its first field.
     turns = [("x", "y", "z", "xy", "yz", "zx"), ("y", "z", "x", "yz", "zx", "xy"), ("z", "x", "y", "zx", "xy", "yz")]

@@ -40,6 +40,13 @@ def test_rings_with_a_hub(spark):
     assert len(found) == len(expected) > 50 and set(found) == expected
 
 
+def test_rings_with_an_empty_id_repeated_payments_and_parties_that_only_pay_or_receive(spark):
+    rows = [("", "b", "outgoing", Decimal(1)), ("b", "c", "outgoing", None), ("", "c", "incoming", Decimal(-2))] * 2
+    rows += [("pays", c, "outgoing", Decimal(1)) for c in ("", "b", "c")] + [(u, "receives", "outgoing", Decimal(1)) for u in ("", "b", "c")]
+    assert [tuple(r) for r in transfer_rings(_silver(spark, rows)).collect()] == [("", "b", "c", Decimal(2), None, Decimal(-4))]
+    assert transfer_rings(_silver(spark, rows[:2])).count() == 0
+
+
 @pytest.mark.parametrize(("min_shared", "min_overlap", "paired"), [(3, 0.5, 8), (1, 0.3, 1000), (2, 1.0, 3)])
 def test_overlap_with_common_counterparties(spark, min_shared, min_overlap, paired):
     draw = random.Random(min_shared)

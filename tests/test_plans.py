@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import graph
+from ledgerflow.operators import graph, payments
 from ledgerflow.operators.clean import to_silver
 from ledgerflow.operators.history import ARRIVED_ON, gold_history
 from ledgerflow.operators.mart import top_counterparty, top_k_counterparties
@@ -89,6 +89,12 @@ def test_funds_are_summed_only_once_an_accounts_day_is_together(spark, small_dir
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange") :]
 
 
+def test_pairs_of_payments_that_nothing_closes_are_dropped_before_they_are_shuffled(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(payments, "materialize", lambda df, path: materialize(df, path).hint("merge"))
+    plan = _plan(reports.transfer_rings(spark, small_dir))
+    assert "getbit" in plan[plan.index("Exchange") :]
+
+
 def test_matching_reads_the_books_once(spark, small_dir):
     plan = _plan(matched_transfers(to_silver(spark.read.parquet(f"{small_dir}/transfers.parquet"))))
     assert plan.count("FileScan parquet") == 1
