matched_transfers: shuffle both parties' books once

Symptom: pairing 4.6 million transfers shuffled nearly seven times the size of the ledger file.
Evidence: every row was shuffled twice, by day to count equal transfers and again without the day to pair them, though only one row in eight had an equal.
Fix: transfers of one payer, payee and amount are brought together and sorted once; equal ones follow each other and are counted as they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2572 -> 2505 s, shuffle 4.87 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 54 -> 70 s, peak JVM execution memory of a task 604 -> 302 MB; at 6 GB of input CPU 12941 -> 12675 s, shuffle 29.38 -> 11.76 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.92 GB, longest task 66 -> 66 s, peak JVM execution memory of a task 805 -> 302 MB; with hot keys, at 1 GB of input CPU 2463 -> 2390 s, shuffle 4.77 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 48 -> 72 s, peak JVM execution memory of a task 604 -> 302 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,10 +21,10 @@ _PAIRED = "payer_id string, payee_id string, cents long, status string, sent_day
 def pair_days(rows: Iterable[tuple], max_days: int) -> Iterator[tuple]:
     """Pair transfers sent with transfers received 0 to ``max_days`` days later, oldest first.
 
-    ``rows`` are (key, day, number sent, number received), sorted by key and day, None first. Yields (key, status,
-    day sent, day received, number); one of the days is None for transfers left over.  As every transfer has
-    the same number of days to arrive, no other pairing leaves fewer of them over.  A None in the key or as
-    the day fits nothing.
+    ``rows`` are (key, day, number sent, number received), sorted by key and day, None first; a day may come in
+    two rows, first those sent, then those received.  Yields (key, status, day sent, day received, number); one
+    of the days is None for transfers left over.  As every transfer has the same number of days to arrive, no
+    other pairing leaves fewer of them over.  A None in the key or as the day fits nothing.
     """
     key, waiting = None, deque()
     for row_key, day, sent, received in rows:
@@ -60,20 +60,17 @@ def matched_transfers(silver: DataFrame, max_days: int = 3) -> DataFrame:
     ``status``: matched, only_sent or only_received, with NULL for the missing side's date.
     Transfers with a NULL id, amount or date fit none.
 
-    Equal transfers of one day are counted first, so what is paired in order is at most one row a day
-    for each payer, payee and amount, however many transfers they have.
-    Few are equal, so counting before the shuffle would only fill the memory of the tasks that scan the table.
+    The transfers of one payer, payee and amount are brought together and put in order once.  Equal ones
+    then follow each other, so they are counted as they are read and paired all at once.
     """
-    key = [PAYER, PAYEE, AMOUNT]
-    days = directed_transfers(silver).repartition(*key, DATE).groupBy(*key, DATE).agg(
-        F.count_if("sent").alias("n_sent"), F.count_if(~F.col("sent")).alias("n_received")
-    )
     cents = (F.col(AMOUNT) * 100).cast("long").alias("cents")
-    in_order = days.select(PAYER, PAYEE, cents, F.unix_date(DATE).alias("day"), "n_sent", "n_received")
-    in_order = in_order.repartition(PAYER, PAYEE, "cents").sortWithinPartitions(PAYER, PAYEE, "cents", "day")
+    directed = directed_transfers(silver).select(PAYER, PAYEE, cents, F.unix_date(DATE).alias("day"), (~F.col("sent")).alias("received"))
+    in_order = directed.repartition(PAYER, PAYEE, "cents").sortWithinPartitions(*directed.columns)
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for b in batches for row in zip(zip(*(c.to_pylist() for c in b.columns[:3])), *(c.to_pylist() for c in b.columns[3:])))
+        transfers = (transfer for b in batches for transfer in zip(*(c.to_pylist() for c in b.columns)))
+        counted = ((transfer, sum(1 for _ in equal)) for transfer, equal in groupby(transfers))
+        rows = ((key, day, 0 if received else n, n if received else 0) for (*key, day, received), n in counted)
         kinds = [pa.string(), pa.string(), pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.int64()]
         names = [PAYER, PAYEE, "cents", "status", "sent_day", "received_day", "n"]
         for some in batched(pair_days(rows, max_days), 10_000):

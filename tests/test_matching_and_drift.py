@@ -51,6 +51,19 @@ def test_matching_equals_a_greedy_pairing(spark):
     assert counted == {key: _greedy(*days, 3) for key, days in books.items()}
 
 
+def test_matching_keeps_every_repeated_row(spark):
+    rows = [("", "x", "b", "outgoing", DAY, Decimal(1))] * 3 + [("b", "x", "", "incoming", DAY, Decimal(1))] * 2
+    rows += [(None, None, None, "incoming", None, None)] * 2 + [(None, None, None, "outgoing", DAY, None)] * 2
+    found = matched_transfers(spark.createDataFrame(rows, SILVER)).collect()
+    assert collections.Counter(tuple(r) for r in found) == {
+        ("", "b", Decimal(1), DAY, DAY, "matched"): 2,
+        ("", "b", Decimal(1), DAY, None, "only_sent"): 1,
+        (None, None, None, None, None, "only_received"): 2,
+        (None, None, None, DAY, None, "only_sent"): 2,
+    }
+    assert matched_transfers(spark.createDataFrame([], SILVER)).count() == 0
+
+
 def test_a_file_that_lost_its_decimal_point_drifts(spark):
     draw = random.Random(3)
     lines, files = [], []

@@ -100,6 +100,11 @@ def test_matching_reads_the_books_once(spark, small_dir):
     assert plan.count("FileScan parquet") == 1
 
 
+def test_matching_shuffles_the_books_once(spark, small_dir):
+    plan = _plan(matched_transfers(to_silver(spark.read.parquet(f"{small_dir}/transfers.parquet"))))
+    assert plan.count("Exchange") == 1
+
+
 def test_steps_towards_components_are_stored_before_they_are_read_again(spark, small_dir, monkeypatch):
     scans = []
 
