user_totals: sum up pairs only once they are together

Symptom: over 22.8 million transfers, 6 cores with 3 GB of heap spilled 1,856 MB to disk.
Evidence: two distinct counts made three copies of every transfer, and the tasks that scan the files kept sums for nearly every row, as few rows of a file share both parties.
Fix: transfers are brought together by user and counterparty before they are summed up, in tasks that stay small; accounts are made distinct from a scan of two columns.
Effect: at 1 GB of input CPU 1166 -> 833 s, shuffle 2.57 -> 2.21 GB, spill 2.15 -> 0.00 GB, read 0.62 -> 0.80 GB, longest task 81 -> 22 s, peak JVM execution memory of a task 839 -> 336 MB; at 6 GB of input CPU 5919 -> 3310 s, shuffle 16.75 -> 13.65 GB, spill 14.03 -> 0.00 GB, read 3.74 -> 4.77 GB, longest task 87 -> 21 s, peak JVM execution memory of a task 872 -> 671 MB; with hot keys, at 1 GB of input CPU 1172 -> 748 s, shuffle 2.26 -> 2.03 GB, spill 1.86 -> 0.00 GB, read 0.60 -> 0.76 GB, longest task 92 -> 17 s, peak JVM execution memory of a task 705 -> 336 MB.

@@ -1,6 +1,6 @@
 """Activity summaries over silver: per user, account, counterparty, direction, day and month.
 
-All are grouped aggregates with map-side partial aggregation, so hot keys (a
+Nearly all are grouped aggregates with map-side partial aggregation, so hot keys (a
 user holding a tenth of the rows, counterparties shared by many users) fold to
 one row per task before any shuffle.  Distinct counts are planned by Spark as a
 two-level aggregate on (key, value) first, which also spreads a hot key.
@@ -90,12 +90,21 @@ def _total() -> F.Column:
 
 
 def user_totals(silver: DataFrame) -> DataFrame:
-    """Per user: transfers, distinct counterparties, distinct accounts and the sum of valid amounts."""
-    return silver.groupBy(USER).agg(
-        F.count(F.lit(1)).alias("n_transfers"),
-        F.countDistinct(COUNTERPARTY).alias("n_counterparties"),
-        F.countDistinct(ACCOUNT).alias("n_accounts"),
-        _total(),
+    """Per user: transfers, distinct counterparties, distinct accounts and the sum of valid amounts.
+
+    Most transfers of a file are the only ones there between their two parties, so summing up pairs before
+    the shuffle would hold nearly every row in memory; they are summed up once they are together.
+    Accounts are few, and read on their own.
+    """
+    # With a number given, small tasks stay apart instead of being merged until their sums no longer fit in memory.
+    n_tasks = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = silver.repartition(n_tasks, USER, COUNTERPARTY).groupBy(USER, COUNTERPARTY).agg(F.count(F.lit(1)).alias("n_transfers"), _total())
+    accounts = silver.select(USER, ACCOUNT).distinct()
+    return pairs.unionByName(accounts, allowMissingColumns=True).groupBy(USER).agg(
+        F.sum("n_transfers").alias("n_transfers"),
+        F.count(COUNTERPARTY).alias("n_counterparties"),
+        F.count(ACCOUNT).alias("n_accounts"),
+        F.sum(TOTAL).cast(TOTAL_TYPE).alias(TOTAL),
     )
 
 

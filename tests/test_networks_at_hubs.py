@@ -10,6 +10,7 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerflow.operators.activity import user_totals
 from ledgerflow.operators.overlap import counterparty_overlap
 from ledgerflow.operators.payments import transfer_rings
 from ledgerflow.operators.unusual import unusual_transfers
@@ -80,3 +81,12 @@ def test_usual_amounts_of_a_busy_user(spark):
     found = unusual_transfers(_silver(spark, [(u, "c", "incoming", a) for u, a in amounts]), factor=20).collect()
     assert sorted(((r.user_id, r.amount, r.usual_amount) for r in found), key=str) == sorted(expected, key=str)
     assert {None, "zero", "busy"} <= {u for u, _, _ in expected}
+
+
+def test_user_totals_with_missing_ids_and_repeated_rows(spark):
+    rows = [("a", "b", "incoming", Decimal(1)), ("a", "c", "outgoing", None), ("a", None, "refund", Decimal(2))] * 2
+    rows += [(None, "b", None, None), (None, None, None, None), ("", "", "", Decimal(-1))]
+    found = user_totals(_silver(spark, rows))
+    assert {tuple(r) for r in found.collect()} == {("a", 6, 2, 1, Decimal(6)), (None, 2, 1, 1, None), ("", 1, 1, 1, Decimal(-1))}
+    assert found.schema["total_amount"].dataType.simpleString() == "decimal(28,2)"
+    assert user_totals(_silver(spark, [])).count() == 0

@@ -72,6 +72,14 @@ def test_pair_history_counts_days_and_months_without_copies_of_the_rows(spark, s
     assert "Expand" not in _plan(reports.pair_history(spark, small_dir))
 
 
+def test_user_totals_sum_up_pairs_only_once_they_are_together(spark, small_dir):
+    plan = _plan(reports.user_totals(spark, small_dir))
+    assert "Expand" not in plan
+    # What scans the amounts neither counts nor sums them.
+    pairs = plan[: plan.index("FileScan parquet")]
+    assert "Aggregate" in pairs and "Aggregate" not in pairs[pairs.rindex("Exchange") :]
+
+
 def test_equal_transfers_are_counted_only_once_they_are_together(spark, small_dir):
     plan = _plan(reports.duplicate_transfers(spark, small_dir))
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange") :]
